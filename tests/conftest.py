@@ -57,6 +57,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if hasattr(v, "item") and getattr(v, "ndim", 1) == 0:
+        return _norm(v.item())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -73,7 +75,7 @@ def rows_of(pdf, columns):
 
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(None if (not isinstance(x, (list, tuple, dict)) and not hasattr(x, "tolist")
+        out.append(tuple(None if (not isinstance(x, (list, tuple, dict)) and getattr(x, "ndim", 0) == 0
                                   and pd.isna(x)) else _norm(x) for x in rec))
     return sorted(out, key=repr)
 
