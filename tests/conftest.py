@@ -24,9 +24,9 @@ def spark():
     extra = {}
     scratch = tempfile.mkdtemp(prefix="amrflow-test-")
     extra["spark.sql.warehouse.dir"] = os.path.join(scratch, "warehouse")
+    # tests name their own shared folder; a cluster session brings its own
+    extra["spark.checkpoint.dir"] = os.path.join(scratch, "checkpoints")
     session = build_session("local[4]", 8, "amrflow-tests", extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
