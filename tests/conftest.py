@@ -51,8 +51,16 @@ def duckdb_result(sql: str, folder: str):
 
 
 def _norm(v):
+    import datetime as dt
+
     if v is None:
         return None
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
