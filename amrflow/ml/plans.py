@@ -8,14 +8,17 @@ dataset and hold-out split instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from amrflow.ml import search as S
 from amrflow.ml import selection as SEL
 from amrflow.ml.data import DrugData, drug_frames, feature_genes
 from amrflow.ml.learners import ModelSpec, fit_pipeline, predict
 from amrflow.operators.features import training_rows
+from amrflow.operators.metrics import truncated_average_rank
 from amrflow.plans.modeling import gene_inputs, usable_samples
+from amrflow.session import fresh_dir
 from amrflow.sources.tables import read_table
 
 # Default learner settings of the single-model queries.
@@ -118,3 +121,145 @@ def recursive_feature_elimination(spark: SparkSession, root: str) -> DataFrame:
             kept, _ = SEL.recursive_elimination(data.train, k, n, sw)
             rows += [(data.drug, k, data.genes[i]) for i in kept]
     return spark.createDataFrame(rows, "drug string, k int, gene string")
+
+
+# ---- search ---------------------------------------------------------------------------------
+
+# Feature selection inside the search, per drug: chi-square top 100 for imipenem,
+# recursive elimination to 50 for meropenem; other drugs use chi-square top 100.
+SEARCH_SELECTION = {"imipenem": ("chi2", 100), "meropenem": ("rfe", 50)}
+DEFAULT_SELECTION = ("chi2", 100)
+
+
+def selector_for(drug: str, genes: list[str]):
+    method, k = SEARCH_SELECTION.get(drug, DEFAULT_SELECTION)
+    k = min(k, len(genes))
+    if method == "chi2":
+        return lambda train, n, sw: SEL.chi2_top_k(train, k, genes)
+    return lambda train, n, sw: SEL.recursive_elimination(train, k, n, sw)[0]
+
+
+def search_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded candidates drawn from the search space: 100 forests, 80 linear models."""
+    return S.draw_candidates(read_table(spark, root, "param_space"))
+
+
+def run_search(spark: SparkSession, frames: list[DrugData], candidates: DataFrame,
+               parallelism: int = 8) -> DataFrame:
+    """All candidates of every family, 5-fold CV per drug: the full results table."""
+    specs = S.candidate_specs(candidates)
+    parts = []
+    for data in frames:
+        plans = S.fold_plans(data, selector_for(data.drug, data.genes))
+        for family in sorted(specs):
+            results = S.cross_validate(specs[family], plans, parallelism)
+            parts.append(S.summarize(spark, results, {"drug": data.drug, "model": family}))
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    params = candidates.groupBy("model", "candidate").agg(
+        F.map_from_entries(F.collect_list(F.struct("param", "value"))).alias("params")
+    )
+    order = Window.partitionBy("drug", "model").orderBy(F.col("mean_auc").desc_nulls_last())
+    return table.join(params, ["model", "candidate"]).select(
+        "drug", "model", "candidate", "params", "fold_auc", "mean_auc", "std_auc",
+        F.rank().over(order).cast("bigint").alias("rank"),
+    )
+
+
+_SEARCH_CACHE: dict[tuple[str, str], str] = {}
+
+
+def _search_table(spark: SparkSession, root: str) -> DataFrame:
+    """The search over the recorded training rows, written once per session and folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _SEARCH_CACHE:
+        path = fresh_dir(spark, "search_results")
+        run_search(spark, model_frames(spark, root), search_candidates(spark, root)).write.parquet(path)
+        _SEARCH_CACHE[key] = path
+    return spark.read.parquet(_SEARCH_CACHE[key])
+
+
+def search_results_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate with parameters, per-fold AUC, mean, population std and rank."""
+    return _search_table(spark, root)
+
+
+def best_candidates(results: DataFrame) -> DataFrame:
+    order = Window.partitionBy("drug", "model").orderBy(F.col("mean_auc").desc_nulls_last(), "candidate")
+    return results.withColumn("_r", F.row_number().over(order)).filter("_r = 1").drop("_r")
+
+
+def random_search(spark: SparkSession, root: str) -> DataFrame:
+    """The best candidate per drug and model family by mean 5-fold AUC."""
+    return best_candidates(_search_table(spark, root)).select(
+        "drug", "model", "candidate", "params", "mean_auc", "std_auc")
+
+
+# ---- studies --------------------------------------------------------------------------------
+
+BASELINE_MODELS = [
+    ("logistic_regression", ModelSpec("lr", {"C": 1.0, "penalty": "l2"})),
+    ("random_forest", ModelSpec("rf", {"n_estimators": 100, "class_weight": "balanced"})),
+    ("gradient_boosting", ModelSpec("gbt", {"n_estimators": 200, "max_depth": 3, "learning_rate": 0.1,
+                                            "class_weight": "none"})),
+    ("svm_rbf_approx", ModelSpec("svm", SVM_DEFAULT)),
+]
+METRIC_NAMES = ["auc", "f1", "recall", "precision", "accuracy", "mcc"]
+
+
+def _study(spark: SparkSession, frames: list[DrugData], settings: list[tuple[str, ModelSpec, object]],
+           parallelism: int = 8) -> DataFrame:
+    """CV metrics (mean, population std) of each setting per drug, ranked by mean AUC."""
+    rows = []
+    for data in frames:
+        for name, spec, selector in settings:
+            sel = selector(data) if callable(selector) else (lambda tr, n, sw, d=data: list(range(len(d.genes))))
+            plans = S.fold_plans(data, sel)
+            for r in S.cross_validate([spec], plans, parallelism):
+                rows += [(data.drug, name, r["fold"], m, r[m]) for m in METRIC_NAMES]
+    df = spark.createDataFrame(rows, "drug string, setting string, fold int, metric string, value double")
+    wide = df.groupBy("drug", "setting").pivot("metric", METRIC_NAMES).agg(F.avg("value"))
+    spread = df.filter(F.col("metric") == "auc").groupBy("drug", "setting").agg(F.stddev_pop("value").alias("auc_std"))
+    out = wide.join(spread, ["drug", "setting"])
+    return out.select(
+        "drug", "setting", *[F.col(m).alias(f"{m}_mean") for m in METRIC_NAMES], "auc_std",
+        truncated_average_rank(F.col("auc"), ["drug"]).alias("rank"),
+    )
+
+
+def baseline_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Four classifier families per drug by 5-fold CV metrics, ranked by mean AUC."""
+    return _study(spark, model_frames(spark, root), [(n, s, None) for n, s in BASELINE_MODELS])
+
+
+def _selection_settings():
+    def chi2(k):
+        return lambda d: (lambda tr, n, sw: SEL.chi2_top_k(tr, min(k, len(d.genes)), d.genes))
+
+    def embedded(rule):
+        return lambda d: (lambda tr, n, sw: SEL.importance_threshold(tr, rule)[0])
+
+    def rfe(k):
+        return lambda d: (lambda tr, n, sw: SEL.recursive_elimination(tr, min(k, len(d.genes)), n, sw)[0])
+
+    gbt = ModelSpec("gbt", dict(GBT_VARIANTS[0][1], class_weight="none"))
+    return [
+        ("none", gbt, None), ("chi2_50", gbt, chi2(50)), ("chi2_100", gbt, chi2(100)), ("chi2_150", gbt, chi2(150)),
+        ("embedded_mean", gbt, embedded("mean")), ("embedded_median", gbt, embedded("median")),
+        ("rfe_50", gbt, rfe(50)), ("rfe_100", gbt, rfe(100)),
+    ]
+
+
+def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees per drug under eight selection settings, ranked by mean CV AUC."""
+    return _study(spark, model_frames(spark, root), _selection_settings())
+
+
+def complexity_study(spark: SparkSession, root: str) -> DataFrame:
+    """Six boosted-tree complexity settings on the drug with the fewest training rows."""
+    frames = model_frames(spark, root)
+    sizes = {d.drug: d.train.count() for d in frames}
+    smallest = [d for d in frames if d.drug == min(sizes, key=lambda k: (sizes[k], k))]
+    settings = [(n, ModelSpec("gbt", dict(p, class_weight="none")), None) for n, p in GBT_VARIANTS]
+    return _study(spark, smallest, settings)
