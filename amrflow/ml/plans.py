@@ -8,16 +8,23 @@ dataset and hold-out split instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amrflow.ml import search as S
 from amrflow.ml import selection as SEL
+from amrflow.ml import treeshap as TS
 from amrflow.ml.data import DrugData, drug_frames, feature_genes
 from amrflow.ml.learners import ModelSpec, fit_pipeline, predict
+from amrflow.operators import attribution as A
 from amrflow.operators.features import training_rows
-from amrflow.operators.metrics import truncated_average_rank
-from amrflow.plans.modeling import gene_inputs, usable_samples
+from amrflow.operators.metrics import rank_scoreboard, truncated_average_rank
+from amrflow.operators.splits import drugs_with_min_rows, stratified_holdout
+from amrflow.plans.modeling import drug_dataset, gene_inputs, usable_samples
 from amrflow.session import fresh_dir
 from amrflow.sources.tables import read_table
 
@@ -58,32 +65,44 @@ def _fit_stats(df: DataFrame) -> tuple[int, float]:
     return int(r[0]), float(r[1] or 0.0)
 
 
-def _test_predictions(spark: SparkSession, root: str, variants: list[tuple[str, ModelSpec]]) -> DataFrame:
-    parts = []
+def _test_predictions(spark: SparkSession, root: str, variants: list[tuple[str, ModelSpec]],
+                      parallelism: int = 8) -> DataFrame:
+    """Fit each variant on each drug's training rows (concurrent jobs) and score its test rows."""
+    jobs = []
     for data in model_frames(spark, root):
         n, sw = _fit_stats(data.train)
-        all_idx = list(range(len(data.genes)))
-        for name, spec in variants:
-            model = fit_pipeline(spec, data.train, all_idx, n, sw)
-            parts.append(predict(model, data.test).select(
-                F.lit(data.drug).alias("drug"), F.lit(name).alias("model"), "sample_id", "y", "score", "pred"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        jobs += [(data, name, spec, n, sw) for name, spec in variants]
+
+    def fit(job):
+        data, name, spec, n, sw = job
+        model = fit_pipeline(spec, data.train, list(range(len(data.genes))), n, sw)
+        return predict(model, data.test).select(
+            F.lit(data.drug).alias("drug"), F.lit(name).alias("model"), "sample_id", "y", "score", "pred")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return _union(list(pool.map(fit, jobs)))
+
+
+def _concurrently(fn, items: list, parallelism: int = 8) -> list:
+    """``[fn(x) for x in items]`` with the (independent Spark) fits submitted concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items) or 1))) as pool:
+        return list(pool.map(fn, items))
 
 
 def logistic_regression_model(spark: SparkSession, root: str) -> DataFrame:
     """Balanced logistic regression (C=1; L2, L1, elastic net) per drug: coefficients per gene."""
-    rows = []
+    jobs = []
     for data in model_frames(spark, root):
         n, sw = _fit_stats(data.train)
-        all_idx = list(range(len(data.genes)))
-        for name, params in LR_PENALTIES:
-            model = fit_pipeline(ModelSpec("lr", params), data.train, all_idx, n, sw)
-            lr = model.stages[-1]
-            rows.append((data.drug, name, "(intercept)", float(lr.intercept)))
-            rows += [(data.drug, name, g, float(c)) for g, c in zip(data.genes, lr.coefficients.toArray())]
+        jobs += [(data, name, params, n, sw) for name, params in LR_PENALTIES]
+
+    def fit(job):
+        data, name, params, n, sw = job
+        lr = fit_pipeline(ModelSpec("lr", params), data.train, list(range(len(data.genes))), n, sw).stages[-1]
+        return [(data.drug, name, "(intercept)", float(lr.intercept))] + [
+            (data.drug, name, g, float(c)) for g, c in zip(data.genes, lr.coefficients.toArray())]
+
+    rows = [r for part in _concurrently(fit, jobs) for r in part]
     return spark.createDataFrame(rows, "drug string, penalty string, term string, coef double")
 
 
@@ -104,22 +123,33 @@ def rbf_svm_model(spark: SparkSession, root: str) -> DataFrame:
 
 def embedded_selection(spark: SparkSession, root: str) -> DataFrame:
     """Genes whose balanced-forest importance reaches the mean or the median importance."""
-    rows = []
-    for data in model_frames(spark, root):
-        for rule in ("mean", "median"):
-            kept, imp, threshold = SEL.importance_threshold(data.train, rule)
-            rows += [(data.drug, rule, data.genes[i], float(imp[i]), threshold) for i in kept]
+    frames = model_frames(spark, root)
+
+    def select(data):
+        kept, imp, _ = SEL.importance_threshold(data.train, "mean")
+        out = []
+        for rule, threshold in (("mean", float(np.mean(imp))), ("median", float(np.median(imp)))):
+            out += [(data.drug, rule, data.genes[i], float(imp[i]), threshold)
+                    for i in range(len(imp)) if imp[i] >= threshold]
+        return out
+
+    rows = [r for part in _concurrently(select, frames) for r in part]
     return spark.createDataFrame(rows, "drug string, rule string, gene string, importance double, threshold double")
 
 
 def recursive_feature_elimination(spark: SparkSession, root: str) -> DataFrame:
     """Genes kept by recursive elimination to 50 and to 100 features per drug."""
-    rows = []
+    jobs = []
     for data in model_frames(spark, root):
         n, sw = _fit_stats(data.train)
-        for k in (50, 100):
-            kept, _ = SEL.recursive_elimination(data.train, k, n, sw)
-            rows += [(data.drug, k, data.genes[i]) for i in kept]
+        jobs += [(data, k, n, sw) for k in (50, 100)]
+
+    def eliminate(job):
+        data, k, n, sw = job
+        kept, _ = SEL.recursive_elimination(data.train, k, n, sw)
+        return [(data.drug, k, data.genes[i]) for i in kept]
+
+    rows = [r for part in _concurrently(eliminate, jobs) for r in part]
     return spark.createDataFrame(rows, "drug string, k int, gene string")
 
 
@@ -210,14 +240,20 @@ METRIC_NAMES = ["auc", "f1", "recall", "precision", "accuracy", "mcc"]
 
 def _study(spark: SparkSession, frames: list[DrugData], settings: list[tuple[str, ModelSpec, object]],
            parallelism: int = 8) -> DataFrame:
-    """CV metrics (mean, population std) of each setting per drug, ranked by mean AUC."""
-    rows = []
+    """CV metrics (mean, population std) of each setting per drug, ranked by mean AUC.
+
+    Fold selectors are fitted first (concurrently per setting); then every
+    (drug, setting, fold) fit goes through one shared pool of concurrent jobs.
+    """
+    jobs = []
     for data in frames:
         for name, spec, selector in settings:
             sel = selector(data) if callable(selector) else (lambda tr, n, sw, d=data: list(range(len(d.genes))))
-            plans = S.fold_plans(data, sel)
-            for r in S.cross_validate([spec], plans, parallelism):
-                rows += [(data.drug, name, r["fold"], m, r[m]) for m in METRIC_NAMES]
+            jobs += [((data.drug, name), spec, p) for p in S.fold_plans(data, sel, parallelism=parallelism)]
+    rows = []
+    for r in S.run_fits(jobs, parallelism):
+        drug, name = r["candidate"]
+        rows += [(drug, name, r["fold"], m, r[m]) for m in METRIC_NAMES]
     df = spark.createDataFrame(rows, "drug string, setting string, fold int, metric string, value double")
     wide = df.groupBy("drug", "setting").pivot("metric", METRIC_NAMES).agg(F.avg("value"))
     spread = df.filter(F.col("metric") == "auc").groupBy("drug", "setting").agg(F.stddev_pop("value").alias("auc_std"))
@@ -263,3 +299,195 @@ def complexity_study(spark: SparkSession, root: str) -> DataFrame:
     smallest = [d for d in frames if d.drug == min(sizes, key=lambda k: (sizes[k], k))]
     settings = [(n, ModelSpec("gbt", dict(p, class_weight="none")), None) for n, p in GBT_VARIANTS]
     return _study(spark, smallest, settings)
+
+
+# ---- tree attributions ----------------------------------------------------------------------
+
+# The forest explained by the tree attribution query: balanced, fully grown, 100 trees.
+ATTRIBUTION_FOREST = {"n_estimators": 100, "max_depth": "none", "min_samples_leaf": 1, "max_features": "sqrt",
+                      "bootstrap": "true", "class_weight": "balanced"}
+EXPLAIN_KEYS = ["drug", "sample_id"]
+
+
+def _selected_genes(data: DrugData, indices: list[int]) -> list[str]:
+    return [data.genes[i] for i in sorted(indices)]
+
+
+def forest_attributions(spark: SparkSession, data: DrugData, spec: ModelSpec,
+                        indices: list[int] | None = None) -> tuple[DataFrame, float]:
+    """Fit ``spec`` (a forest) on the drug's training rows and explain its test rows.
+
+    Returns the long attributions ``drug, sample_id, gene, value, phi`` of the
+    class-1 probability and the forest's expected value (the base value).
+    """
+    n, sw = _fit_stats(data.train)
+    idx = sorted(indices) if indices is not None else list(range(len(data.genes)))
+    model = fit_pipeline(spec, data.train, idx, n, sw)
+    trees = TS.collect_trees(TS.forest_nodes(spark, model.stages[-1]))
+    selected = model.stages[0].transform(data.test).select(
+        F.lit(data.drug).alias("drug"), "sample_id", F.col("selected").alias("features"))
+    attr = TS.attributions(selected, trees, _selected_genes(data, idx), EXPLAIN_KEYS)
+    return attr, TS.forest_expected_value(trees)
+
+
+def linear_model_attributions(spark: SparkSession, data: DrugData, spec: ModelSpec,
+                              indices: list[int] | None = None) -> tuple[DataFrame, float]:
+    """Fit a select-scale-logistic pipeline and give interventional linear attributions.
+
+    Features are centred on the training mean, so against the training rows
+    as background the attribution of gene j is ``w_j * z_ij`` (``z`` the
+    scaled feature) and the base value is the intercept.
+    """
+    n, sw = _fit_stats(data.train)
+    idx = sorted(indices) if indices is not None else list(range(len(data.genes)))
+    model = fit_pipeline(spec, data.train, idx, n, sw)
+    lr = model.stages[-1]
+    genes = _selected_genes(data, idx)
+    terms = spark.createDataFrame(
+        [(j, g, float(w)) for j, (g, w) in enumerate(zip(genes, lr.coefficients.toArray()))],
+        "pos int, gene string, w double")
+    scaled = model.transform(data.test).select(
+        "sample_id",
+        F.arrays_zip(vector_to_array("selected").alias("value"), vector_to_array("scaled").alias("z")).alias("xz"),
+    )
+    cells = scaled.select("sample_id", F.posexplode("xz").alias("pos", "c"))
+    attr = cells.join(F.broadcast(terms), "pos").select(
+        F.lit(data.drug).alias("drug"), "sample_id", "gene", F.col("c.value").alias("value"),
+        (F.col("w") * F.col("c.z")).alias("phi"))
+    return attr, float(lr.intercept)
+
+
+def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Path-dependent Tree SHAP of a balanced 100-tree forest's class-1 probability, per test row and gene."""
+    parts = [forest_attributions(spark, d, ModelSpec("rf", ATTRIBUTION_FOREST))[0] for d in model_frames(spark, root)]
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---- jobs that start from the raw assays ---------------------------------------------------
+
+
+def holdout_frames(spark: SparkSession, root: str, test_fraction: float = 0.2) -> list[DrugData]:
+    """Per drug: curated dataset, stratified 20 % hold-out, vectorised train and test rows."""
+    pres, sets, _ = gene_inputs(spark, root)
+    genes = feature_genes(pres)
+    rows = drug_dataset(spark, root).select("drug", "sample_id", "label")
+    split = stratified_holdout(rows, test_fraction)
+    eligible = drugs_with_min_rows(rows, MIN_DRUG_ROWS).select("drug")
+    split = split.join(F.broadcast(eligible), "drug", "left_semi")
+    train = split.filter(F.col("split") == "train").drop("split")
+    test = split.filter(F.col("split") == "test").drop("split")
+    return drug_frames(spark, train, test, sets, genes)
+
+
+# Drugs need this many labelled samples to be modelled.
+MIN_DRUG_ROWS = 50
+# Families tuned by the job, and the selection each drug uses (see SEARCH_SELECTION).
+TUNED_FAMILIES = ["rf", "lr"]
+
+
+def spec_of(row) -> ModelSpec:
+    return ModelSpec(row.model, dict(row.params))
+
+
+def tune_and_test(spark: SparkSession, frames: list[DrugData], candidates: DataFrame, out_dir: str,
+                  parallelism: int = 8) -> dict[str, str]:
+    """Search, refit the best candidate of each family on all training rows, score the test rows.
+
+    Outputs: ``search_results`` (every candidate, per-fold AUC, mean, std,
+    rank), ``best`` (chosen candidate per drug and family), ``test_predictions``
+    and ``scoreboard`` (mean CV AUC, test metrics, winner).
+    """
+    paths = {"search_results": f"{out_dir}/search_results"}
+    run_search(spark, frames, candidates.filter(F.col("model").isin(TUNED_FAMILIES)), parallelism) \
+        .write.mode("errorifexists").parquet(paths["search_results"])
+    best = best_candidates(spark.read.parquet(paths["search_results"]))
+    paths["best"] = f"{out_dir}/best"
+    best.write.mode("errorifexists").parquet(paths["best"])
+    chosen = {(r.drug, r.model): r for r in spark.read.parquet(paths["best"]).collect()}
+    parts = []
+    for data in frames:
+        n, sw = _fit_stats(data.train)
+        indices = selector_for(data.drug, data.genes)(data.train, n, sw)
+        for family in TUNED_FAMILIES:
+            row = chosen.get((data.drug, family))
+            if row is None:
+                continue
+            model = fit_pipeline(spec_of(row), data.train, indices, n, sw)
+            parts.append(predict(model, data.test).select(
+                F.lit(data.drug).alias("drug"), F.lit(family).alias("model"), F.lit("test").alias("split"),
+                "sample_id", "y", "score", "pred"))
+    paths["test_predictions"] = f"{out_dir}/test_predictions"
+    _union(parts).write.mode("errorifexists").parquet(paths["test_predictions"])
+    cv_auc = spark.read.parquet(paths["best"]).select("drug", "model", F.col("mean_auc").alias("cv_auc"))
+    board = rank_scoreboard(cv_auc, spark.read.parquet(paths["test_predictions"]))
+    paths["scoreboard"] = f"{out_dir}/scoreboard"
+    board.write.mode("errorifexists").parquet(paths["scoreboard"])
+    return paths
+
+
+def tune_and_test_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per drug: dataset, hold-out split, selection, random search of RF and LR, refit, test scoreboard."""
+    out = out_dir or fresh_dir(spark, "tune_and_test")
+    candidates = S.draw_candidates(read_table(spark, root, "param_space"))
+    paths = tune_and_test(spark, holdout_frames(spark, root), candidates, out)
+    return spark.read.parquet(paths["scoreboard"])
+
+
+# Model explained per drug: the linear model for imipenem, the forest for meropenem;
+# other drugs use the linear model.  Selection follows SEARCH_SELECTION.
+EXPLAIN_CHOICE = {"imipenem": ModelSpec("lr", {"C": 1.0, "penalty": "l2"}),
+                  "meropenem": ModelSpec("rf", ATTRIBUTION_FOREST)}
+DEFAULT_EXPLAIN = ModelSpec("lr", {"C": 1.0, "penalty": "l2"})
+PLOT_TOP = 20
+WATERFALL_TOP = 14
+
+
+def explain(spark: SparkSession, frames: list[DrugData], out_dir: str,
+            choice: dict[str, ModelSpec] | None = None) -> dict[str, str]:
+    """Refit each drug's chosen model, attribute its test rows and write plot-ready tables.
+
+    Outputs: ``attributions`` (long, per test row and gene), ``base_values``,
+    ``importance`` (mean |phi|, mean, std, rank), ``top_features``,
+    ``beeswarm`` and ``waterfall`` (one example per class).
+    """
+    choice = choice or EXPLAIN_CHOICE
+    parts, bases = [], []
+    for data in frames:
+        spec = choice.get(data.drug, DEFAULT_EXPLAIN)
+        n, sw = _fit_stats(data.train)
+        indices = selector_for(data.drug, data.genes)(data.train, n, sw)
+        if spec.family == "rf":
+            attr, base = forest_attributions(spark, data, spec, indices)
+        else:
+            attr, base = linear_model_attributions(spark, data, spec, indices)
+        parts.append(attr)
+        bases.append((data.drug, spec.family, base))
+    paths = {k: f"{out_dir}/{k}" for k in
+             ["attributions", "base_values", "importance", "top_features", "beeswarm", "waterfall"]}
+    _union(parts).write.mode("errorifexists").parquet(paths["attributions"])
+    spark.createDataFrame(bases, "drug string, model string, base double") \
+        .write.mode("errorifexists").parquet(paths["base_values"])
+    attr = spark.read.parquet(paths["attributions"])
+    base_df = spark.read.parquet(paths["base_values"])
+    A.importance(attr).write.mode("errorifexists").parquet(paths["importance"])
+    A.top_genes(attr, PLOT_TOP).write.mode("errorifexists").parquet(paths["top_features"])
+    A.beeswarm(attr, PLOT_TOP).write.mode("errorifexists").parquet(paths["beeswarm"])
+    labels = _union([d.test.select(F.lit(d.drug).alias("drug"), "sample_id", F.col("label").cast("int").alias("y"))
+                     for d in frames])
+    examples = labels.groupBy("drug", "y").agg(F.min("sample_id").alias("sample_id"))
+    A.waterfall(attr, examples, base_df, WATERFALL_TOP).write.mode("errorifexists").parquet(paths["waterfall"])
+    return paths
+
+
+def attribution_explain_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Refit the chosen model per drug, attribute test rows, rank genes, write plot-ready tables."""
+    out = out_dir or fresh_dir(spark, "attribution_explain")
+    paths = explain(spark, holdout_frames(spark, root), out)
+    return spark.read.parquet(paths["importance"])

@@ -170,6 +170,15 @@ def scoreboard(preds: DataFrame, digits: int = 4) -> DataFrame:
     cv = usable(preds).filter(F.col("split") == "cv")
     test = usable(preds).filter(F.col("split") == "test")
     cv_auc = mean_fold_auc(cv.filter(F.col("fold").between(0, 4)), ["drug", "model"]).withColumnRenamed("score", "cv_auc")
+    return rank_scoreboard(cv_auc, test, digits)
+
+
+def rank_scoreboard(cv_auc: DataFrame, test: DataFrame, digits: int = 4) -> DataFrame:
+    """Join ``drug, model, cv_auc`` with the test metrics of ``test`` predictions and mark the winner.
+
+    The winner of a drug has the highest test AUC; ties go to the family
+    earlier in ``WINNER_PRIORITY``, then to the model name.
+    """
     tm = all_metrics(test, ["drug", "model"]).drop("n_rows")
     joined = cv_auc.join(tm, ["drug", "model"], "full")
     names = ["cv_auc", "auc", "f1", "recall", "precision", "accuracy", "mcc"]
