@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amrflow.operators import splits as S
+from amrflow.session import ensure_checkpoint_dir
 
 # Gene universes larger than this do not fit the dense-vector feature space.
 MAX_FEATURES = 100_000
@@ -56,7 +57,12 @@ class DrugData:
 
 def drug_frames(spark: SparkSession, train_rows: DataFrame, test_rows: DataFrame | None,
                 gene_sets: DataFrame, genes: list[str], k_folds: int = 5, seed: int = S.DEFAULT_SEED) -> list[DrugData]:
-    """Per drug: vectorised training rows with weights and stratified folds, and test rows."""
+    """Per drug: vectorised training rows with weights and stratified folds, and test rows.
+
+    Also makes sure the session has a (shared) checkpoint folder, which deep
+    forests use to cut the lineage of their cached node ids.
+    """
+    ensure_checkpoint_dir(spark)
     folded = S.stratified_folds(train_rows, k_folds, seed)
     train = vectorize(balanced_weights(folded), gene_sets, genes)
     test = vectorize(test_rows, gene_sets, genes) if test_rows is not None else None

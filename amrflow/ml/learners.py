@@ -9,7 +9,9 @@ Parameters follow the usual scikit-learn names (``C``, ``penalty``,
   scaled beforehand, so ``standardization`` is off.  ``elasticNetParam`` is
   0 for l2, 1 for l1 and ``l1_ratio`` for elastic net.
 * random forest / boosted trees: ``max_depth`` None maps to 30 (MLlib's
-  limit); ``class_weight`` balanced and balanced_subsample both map to the
+  limit); forests cache each row's node ids instead of shipping the growing
+  forest to the tasks at every level (same trees, much less work for deep
+  forests), checkpointed every 10 levels when a checkpoint folder is set; ``class_weight`` balanced and balanced_subsample both map to the
   balanced ``weightCol`` (MLlib has no per-tree reweighting); there is no
   minimum split size, only ``min_samples_leaf``.
 * kernel SVM: an RBF kernel is approximated by random Fourier features
@@ -98,7 +100,7 @@ def classifier(spec: ModelSpec, sum_weights: float, features: str = "scaled"):
             numTrees=int(float(p.get("n_estimators", 100))), maxDepth=_depth(p.get("max_depth")),
             minInstancesPerNode=int(float(p.get("min_samples_leaf", 1))),
             featureSubsetStrategy=_subset(p.get("max_features", "sqrt")),
-            bootstrap=_flag(p.get("bootstrap", True)), seed=SEED, **common)
+            bootstrap=_flag(p.get("bootstrap", True)), seed=SEED, cacheNodeIds=True, **common)
     if spec.family == "gbt":
         return GBTClassifier(
             maxIter=int(float(p.get("n_estimators", 100))), maxDepth=_depth(p.get("max_depth", 3)),
@@ -127,14 +129,39 @@ def select_scale(indices: list[int], n_rows: int, scale: bool) -> list:
     return stages
 
 
-def fit_pipeline(spec: ModelSpec, train: DataFrame, indices: list[int], n_rows: int, sum_weights: float) -> PipelineModel:
-    """Fit select -> scale -> classify on ``train``."""
+class JvmPipelineModel:
+    """A fitted pipeline kept as a JVM object; it only transforms rows.
+
+    Wrapping a fitted tree ensemble in its Python class creates a Python
+    object for every tree (parameter by parameter over py4j), which for a
+    forest of hundreds of trees costs seconds of GIL-bound driver time and
+    serialises concurrently submitted fits.  Search and scoring fits only
+    need ``transform``, so they keep the fitted pipeline on the JVM.
+    """
+
+    def __init__(self, java_model, spark):
+        self._java_model, self._spark = java_model, spark
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return DataFrame(self._java_model.transform(df._jdf), self._spark)
+
+
+def fit_pipeline(spec: ModelSpec, train: DataFrame, indices: list[int], n_rows: int, sum_weights: float,
+                 python_model: bool = True):
+    """Fit select -> scale -> classify on ``train``.
+
+    With ``python_model`` the result is a ``PipelineModel`` whose stages can
+    be inspected (coefficients, trees); otherwise a ``JvmPipelineModel``
+    that only transforms, and is much cheaper to create for large forests.
+    """
     scale = needs_scaling(spec)
     features = "scaled" if scale else "selected"
     if spec.family == "svm":
         return fit_svm(spec, train, indices, n_rows, sum_weights)
     stages = select_scale(indices, n_rows, scale) + [classifier(spec, sum_weights, features)]
-    return Pipeline(stages=stages).fit(train)
+    if python_model:
+        return Pipeline(stages=stages).fit(train)
+    return JvmPipelineModel(Pipeline(stages=stages)._to_java().fit(train._jdf), train.sparkSession)
 
 
 def class_one_score(pred: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def _test_predictions(spark: SparkSession, root: str, variants: list[tuple[str,
 
     def fit(job):
         data, name, spec, n, sw = job
-        model = fit_pipeline(spec, data.train, list(range(len(data.genes))), n, sw)
+        model = fit_pipeline(spec, data.train, list(range(len(data.genes))), n, sw, python_model=False)
         return predict(model, data.test).select(
             F.lit(data.drug).alias("drug"), F.lit(name).alias("model"), "sample_id", "y", "score", "pred")
 
@@ -419,7 +419,7 @@ def tune_and_test(spark: SparkSession, frames: list[DrugData], candidates: DataF
             row = chosen.get((data.drug, family))
             if row is None:
                 continue
-            model = fit_pipeline(spec_of(row), data.train, indices, n, sw)
+            model = fit_pipeline(spec_of(row), data.train, indices, n, sw, python_model=False)
             parts.append(predict(model, data.test).select(
                 F.lit(data.drug).alias("drug"), F.lit(family).alias("model"), F.lit("test").alias("split"),
                 "sample_id", "y", "score", "pred"))
