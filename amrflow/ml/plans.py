@@ -359,7 +359,8 @@ def linear_model_attributions(spark: SparkSession, data: DrugData, spec: ModelSp
 
 def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
     """Path-dependent Tree SHAP of a balanced 100-tree forest's class-1 probability, per test row and gene."""
-    parts = [forest_attributions(spark, d, ModelSpec("rf", ATTRIBUTION_FOREST))[0] for d in model_frames(spark, root)]
+    frames = model_frames(spark, root)
+    parts = _concurrently(lambda d: forest_attributions(spark, d, ModelSpec("rf", ATTRIBUTION_FOREST))[0], frames)
     return _union(parts)
 
 
