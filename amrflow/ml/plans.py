@@ -21,8 +21,10 @@ from amrflow.ml import treeshap as TS
 from amrflow.ml.data import DrugData, drug_frames, feature_genes
 from amrflow.ml.learners import ModelSpec, fit_pipeline, predict
 from amrflow.operators import attribution as A
+from amrflow.operators import cohort as C
+from amrflow.operators import splits as SP
 from amrflow.operators.features import training_rows
-from amrflow.operators.metrics import rank_scoreboard, truncated_average_rank
+from amrflow.operators.metrics import all_metrics, rank_scoreboard, truncated_average_rank
 from amrflow.operators.splits import drugs_with_min_rows, stratified_holdout
 from amrflow.plans.modeling import drug_dataset, gene_inputs, usable_samples
 from amrflow.session import fresh_dir
@@ -492,3 +494,48 @@ def attribution_explain_job(spark: SparkSession, root: str, out_dir: str | None
     out = out_dir or fresh_dir(spark, "attribution_explain")
     paths = explain(spark, holdout_frames(spark, root), out)
     return spark.read.parquet(paths["importance"])
+
+
+# ---- external check on the geographic hold-out ---------------------------------------------
+
+
+def holdout_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """``drug, sample_id, label, genes`` of the hold-out genomes.
+
+    The same curation as the modelling rows (carbapenem cohort assays, known
+    phenotypes, first-wins label per sample and drug, usable hit file), but
+    over the genomes the curation set apart.
+    """
+    genomes, assays = read_table(spark, root, "genome_records"), read_table(spark, root, "assay_records")
+    labels = C.first_wins_labels(C.labelled_rows(C.holdout_assays(genomes, assays))).select("sample_id", "drug", "label")
+    _, sets, _ = gene_inputs(spark, root)
+    return SP.dataset(labels, usable_samples(spark, root), sets)
+
+
+def holdout_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Score the hold-out genomes with each drug's chosen model refitted on the whole modelling set.
+
+    One row per drug (with at least ``MIN_DRUG_ROWS`` modelling rows and at
+    least one hold-out row) and model: hold-out rows, AUC and the five
+    threshold metrics.  Selection and scaling are fitted on the modelling
+    rows only.
+    """
+    pres, sets, _ = gene_inputs(spark, root)
+    genes = feature_genes(pres)
+    rows = drug_dataset(spark, root).select("drug", "sample_id", "label")
+    eligible = drugs_with_min_rows(rows, MIN_DRUG_ROWS).select("drug")
+    train = rows.join(F.broadcast(eligible), "drug", "left_semi")
+    test = holdout_dataset(spark, root).select("drug", "sample_id", "label").join(F.broadcast(eligible), "drug", "left_semi")
+    frames = drug_frames(spark, train, test, sets, genes)
+
+    def score(data: DrugData) -> DataFrame:
+        spec = EXPLAIN_CHOICE.get(data.drug, DEFAULT_EXPLAIN)
+        n, sw = _fit_stats(data.train)
+        indices = selector_for(data.drug, data.genes)(data.train, n, sw)
+        model = fit_pipeline(spec, data.train, indices, n, sw, python_model=False)
+        return predict(model, data.test).select(
+            F.lit(data.drug).alias("drug"), F.lit(spec.family).alias("model"), "sample_id", "y", "score", "pred")
+
+    preds = _union(_concurrently(score, frames))
+    return all_metrics(preds, ["drug", "model"]).select(
+        "drug", "model", "n_rows", "auc", "f1", "recall", "precision", "accuracy", "mcc")

@@ -75,3 +75,20 @@ def test_forest_attributions_add_up_to_probability(spark, frames):
     assert set(sums) == set(probs)
     for sid, s in sums.items():
         assert abs(base + s - probs[sid]) < 1e-9
+
+
+def test_holdout_is_disjoint_and_validated(spark):
+    root = sf_dir("sf0.01")
+    holdout = P.holdout_dataset(spark, root)
+    modelling = P.drug_dataset(spark, root)
+    assert holdout.join(modelling, ["drug", "sample_id"], "left_semi").count() == 0
+    assert holdout.join(modelling, "sample_id", "left_semi").count() == 0
+    result = P.holdout_validation(spark, root).collect()
+    eligible = {r.drug for r in modelling.groupBy("drug").count().collect() if r["count"] >= P.MIN_DRUG_ROWS}
+    counts = {r.drug: r["count"] for r in holdout.groupBy("drug").count().collect()}
+    assert {r.drug for r in result} == {d for d in eligible if counts.get(d, 0) > 0}
+    for r in result:
+        assert r.n_rows == counts[r.drug]
+        for m in ("f1", "recall", "precision", "accuracy"):
+            assert 0.0 <= r[m] <= 1.0
+        assert -1.0 <= r.mcc <= 1.0
