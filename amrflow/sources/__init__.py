@@ -1,6 +1,12 @@
 """Readers of the raw inputs: parquet study tables, raw study files, hit-file listings."""
 
-from amrflow.sources.files import read_assemblies, read_failure_log, read_hit_folder, read_id_list
+from amrflow.sources.files import (
+    read_assemblies,
+    read_failure_log,
+    read_hit_folder,
+    read_id_list,
+    read_kmer_dumps,
+)
 from amrflow.sources.tables import TABLES, read_table
 
-__all__ = ["TABLES", "read_table", "read_assemblies", "read_failure_log", "read_hit_folder", "read_id_list"]
+__all__ = ["TABLES", "read_table", "read_assemblies", "read_failure_log", "read_hit_folder", "read_id_list", "read_kmer_dumps"]
