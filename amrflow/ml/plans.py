@@ -489,10 +489,27 @@ def explain(spark: SparkSession, frames: list[DrugData], out_dir: str,
     return paths
 
 
-def attribution_explain_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Refit the chosen model per drug, attribute test rows, rank genes, write plot-ready tables."""
+def tuned_choice(spark: SparkSession, tuned_dir: str) -> dict[str, ModelSpec]:
+    """Each drug's winning family with its searched parameters, read from a tune-and-test output.
+
+    The winner comes from ``scoreboard`` and its parameters from ``best``,
+    so the explained model is exactly the tuned one (no copied values).
+    """
+    board = spark.read.parquet(f"{tuned_dir}/scoreboard").filter(F.col("winner")).select("drug", "model")
+    best = spark.read.parquet(f"{tuned_dir}/best").join(board, ["drug", "model"], "left_semi")
+    return {r.drug: spec_of(r) for r in best.select("drug", "model", "params").collect()}
+
+
+def attribution_explain_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                            tuned_dir: str | None = None) -> DataFrame:
+    """Refit the chosen model per drug, attribute test rows, rank genes, write plot-ready tables.
+
+    With ``tuned_dir`` (the output folder of ``tune_and_test_job``) each
+    drug's tuned winner is explained; otherwise ``EXPLAIN_CHOICE``.
+    """
     out = out_dir or fresh_dir(spark, "attribution_explain")
-    paths = explain(spark, holdout_frames(spark, root), out)
+    choice = tuned_choice(spark, tuned_dir) if tuned_dir else None
+    paths = explain(spark, holdout_frames(spark, root), out, choice)
     return spark.read.parquet(paths["importance"])
 
 

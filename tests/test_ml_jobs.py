@@ -92,3 +92,20 @@ def test_holdout_is_disjoint_and_validated(spark):
         for m in ("f1", "recall", "precision", "accuracy"):
             assert 0.0 <= r[m] <= 1.0
         assert -1.0 <= r.mcc <= 1.0
+
+
+def test_explain_uses_tuned_winner(spark, frames):
+    out = tempfile.mkdtemp(prefix="amrflow-tuned-")
+    drug = frames[0].drug
+    # a tuning output with one winner: the linear model with C = 0.5
+    spark.createDataFrame([(drug, "lr", 0, {"C": "0.5", "penalty": "l2"}, 0.9)],
+                          "drug string, model string, candidate int, params map<string,string>, mean_auc double") \
+        .write.parquet(out + "/best")
+    spark.createDataFrame([(drug, "lr", True), (drug, "rf", False)], "drug string, model string, winner boolean") \
+        .write.parquet(out + "/scoreboard")
+    choice = P.tuned_choice(spark, out)
+    assert choice == {drug: ModelSpec("lr", {"C": "0.5", "penalty": "l2"})}
+    paths = P.explain(spark, frames[:1], out + "/explain", choice)
+    bases = spark.read.parquet(paths["base_values"]).collect()
+    assert [(r.drug, r.model) for r in bases] == [(drug, "lr")]
+    assert spark.read.parquet(paths["importance"]).count() > 0
