@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amrflow.session import fresh_dir
+from amrflow.llm.stored import stored
 
 BLOCK = 200_000  # sketch hashes sent to the tasks at once
 
@@ -46,7 +46,6 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, s
     match nothing.  Rows without a key are left out; rows that repeat a key
     give its best match.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     cut = items.select(F.col(item_key).alias("item"), words(F.col(item_text)).alias("w")).where(
         F.col("item").isNotNull() & (F.size("w") >= shingle))
     cut = cut.select("item", _texts("w", shingle).alias("item_shingles"),
@@ -54,9 +53,7 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, s
     size_class = F.pow(2.0, F.ceil(F.log2(F.size("hashes"))))
     kept = (F.floor(size_class * (1 - threshold) + 1e-9) + 1).cast("int")
     sketches = cut.select("item", F.explode(F.slice("hashes", F.lit(1), kept)).alias("gram"))
-    sketch_dir = fresh_dir(spark, "sketches")
-    sketches.write.parquet(sketch_dir)
-    sketches = spark.read.parquet(sketch_dir)
+    sketches = stored(sketches, "sketches")
     blocks = -(-sketches.count() // BLOCK) or 1
 
     cut_docs = docs.select(F.col(key).alias("doc"), words(F.col(text)).alias("w")).where(
@@ -65,12 +62,10 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, s
     block = F.pmod(F.xxhash64("gram", "item"), F.lit(blocks))
     found = reduce(DataFrame.union, (
         grams.join(F.broadcast(sketches.where(block == b)), "gram").select("doc", "item") for b in range(blocks)))
-    # as a table its size is known, so Spark can choose how the documents meet it
-    candidate_dir = fresh_dir(spark, "candidates")
-    found.groupBy("doc").agg(F.collect_set("item").alias("items")).write.parquet(candidate_dir)
+    candidates = stored(found.groupBy("doc").agg(F.collect_set("item").alias("items")), "candidates")
 
     pairs = (docs.select(F.col(key).alias("doc"), F.col(text).alias("t"))
-             .join(spark.read.parquet(candidate_dir), "doc")
+             .join(candidates, "doc")
              .select("doc", "items", words(F.col("t")).alias("w")).where(F.size("w") >= shingle)
              .select("doc", _texts("w", shingle).alias("held"), F.explode("items").alias("item"))
              .join(cut.select("item", "item_shingles"), "item")

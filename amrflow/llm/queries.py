@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amrflow.llm import decontamination, packing, pii, simhash, token_counts
+from amrflow.llm import decontamination, language_model, neighbours, packing, pii, repeats, simhash, token_counts, toxicity, warc
+from amrflow.session import fresh_dir
 from amrflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -48,3 +49,42 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data and secrets."""
     return pii.replace_personal_data(read_table(spark, folder, "documents"), SURROGATE_KEY)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), labels, held_out).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document as repeats of 200 bytes, and the checksum of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages as their WARC records tell them after a round trip through archives."""
+    pages = read_table(spark, folder, "pages")
+    archive = fresh_dir(spark, "archives")
+    warc.write_archives(pages, archive)
+    kind = pages.schema["page_id"].dataType
+    ends = warc.read_archives(spark, archive).where("is_last or record_type = 'revisit'")
+    revisit = F.col("record_type") == "revisit"
+    return ends.select(
+        F.col("record_id").try_cast(kind).alias("page_id"), F.col("payload_length").alias("payload_bytes"),
+        F.when(revisit, F.col("payload_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        "record_type", F.col("refers_to").try_cast(kind).alias("refers_to"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out)
