@@ -3,13 +3,17 @@
 Every byte covered by a string of ``length`` bytes that also starts elsewhere is
 removed.  Strings are named by prefix doubling: a name of twice the length is
 mixed from two names, and Spark sorts the names together with their positions.
-Sorting every position of a corpus would move many times its size, so three
-lengths are sorted in turn and names that are unique drop out at each:
+Sorting every position of a corpus would move many times its size, so growing
+strings are sorted in turn, and positions whose name is unique drop out at each:
 
 1. anchors, short strings chosen by content, one for each run of neighbouring
    windows (a window is a string of ``length`` bytes);
 2. all bytes that the windows of a run cover, which settles most repeats;
-3. single windows, only for runs whose anchor is repeated and whose whole is not.
+3. what eight neighbouring windows have in common, for runs still open;
+4. single windows, where that is repeated.
+
+Between the steps a bitmap of fixed size tells the tasks which positions are
+open.  It may let through some that are not, which costs work but no result.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amrflow.llm.stored import stored
-from amrflow.llm.windows import SLICE, WindowNames
+from amrflow.llm.windows import BLOCK, SLICE, WindowNames, has, marked
 
 
 def _slices(data: bytes, length: int) -> Iterator[tuple[int, object]]:
@@ -46,56 +50,79 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("k"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("t"))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    long_enough = rows.where(F.octet_length("t") >= length).select("row", "t")
+
+    def scan(give, schema: str) -> DataFrame:
+        """Columns that ``give(row, offset, *runs)`` makes of each part of each text."""
+        names_of = [c.split(" ")[0] for c in schema.split(", ")]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import numpy as np
+
+            names = WindowNames(length)
+            for batch in batches:
+                out, held = [], 0
+                for row, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    for at, part in _slices(value.as_py(), length):
+                        columns = give(row, at, *names.runs(part))
+                        held += len(columns[0])
+                        out.append(columns)
+                    if held > 500_000:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names_of)
+                        out, held = [], 0
+                if held:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names_of)
+
+        return long_enough.mapInArrow(run, schema)
+
+    def all_runs(row, at, first, last, anchor, gram, whole, names, core):
         import numpy as np
 
-        names = WindowNames(length)
-        for batch in batches:
-            out = []
-            for row, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for at, part in _slices(value.as_py(), length):
-                    first, last, _, gram, whole, _ = names.runs(part)
-                    out.append((np.full(len(first), row), first + at, last + at, gram.view(np.int64), whole.view(np.int64)))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                                 ["row", "first", "last", "gram", "whole"])
-
-    runs = stored(rows.where(F.octet_length("t") >= length).select("row", "t").mapInArrow(
-        find, "row long, first long, last long, gram long, whole long"), "runs")
+        return np.full(len(first), row), first + at, last + at, gram.view(np.int64), whole.view(np.int64)
+
     by_gram, by_whole = Window.partitionBy("gram"), Window.partitionBy("gram", "whole")
-    runs = runs.select(
-        "*", F.min("whole").over(by_gram).alias("low"), F.max("whole").over(by_gram).alias("high"),
+    runs = scan(all_runs, "row long, first long, last long, gram long, whole long").select(
+        "row", "first", "last", F.min("whole").over(by_gram).alias("low"), F.max("whole").over(by_gram).alias("high"),
         F.count(F.lit(1)).over(by_whole).alias("n"),
         (F.min(F.struct("row", "first")).over(by_whole) == F.struct("row", "first")).alias("leads"))
-    runs = stored(runs.where("n > 1 or low <> high"), "open-runs")
-    settled = runs.where("n > 1").select("row", "first", "last")
+    runs = stored(runs.where("n > 1 or low <> high").select(
+        "row", "first", "last", (F.col("n") > 1).alias("settled"),
+        (F.expr("low <> high") & F.col("leads")).alias("open")), "runs")
+
+    context = docs.sparkSession.sparkContext
+    open_runs = context.broadcast(marked(runs.where("open").select("row", F.col("first").alias("place"))))
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_windows(row, at, first, last, anchor):
+        """Starts of the windows of open runs, and the last start of the block that each is in."""
         import numpy as np
 
-        names = WindowNames(length)
-        for batch in batches:
-            for row, value, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                out = []
-                for at, part in _slices(value.as_py(), length):
-                    _, _, _, _, _, window = names.runs(part)
-                    for run in wanted:
-                        if at <= run["first"] < at + SLICE:
-                            a, b = run["first"] - at, run["last"] - at + 1
-                            out.append((np.arange(a, b) + at, window[a:b].view(np.int64), np.full(b - a, run["whole"])))
-                start, name, whole = map(np.concatenate, zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), row)), pa.array(start), pa.array(name),
-                                                  pa.array(whole)], ["row", "start", "name", "whole"])
-
-    # one run of each kind stands for its copies, which are settled
-    unsettled = runs.where("low <> high and leads").groupBy("row").agg(
-        F.collect_list(F.struct("first", "last", "whole")).alias("wanted"))
-    windows = rows.select("row", "t").join(unsettled, "row").mapInArrow(
-        single, "row long, start long, name long, whole long")
-    by_name = Window.partitionBy("name")
-    found = windows.select("row", "start", F.min("whole").over(by_name).alias("low"),
-                           F.max("whole").over(by_name).alias("high")).where("low <> high")
-    spans = settled.union(found.select("row", "start", "start")).groupBy("row").agg(
+        kept = has(open_runs.value, row, first + at)
+        sizes = (last - first + 1)[kept]
+        starts = np.arange(sizes.sum()) + np.repeat(first[kept] - np.cumsum(sizes) + sizes, sizes)
+        anchors = np.repeat(anchor[kept], sizes)
+        return starts, anchors - (anchors - starts) // BLOCK * BLOCK
+
+    def blocks(row, at, first, last, anchor, gram, whole, names, core):
+        import numpy as np
+
+        found = np.unique(open_windows(row, at, first, last, anchor)[1])
+        return core[found].view(np.int64), np.full(len(found), row), found + at
+
+    def windows(row, at, first, last, anchor, gram, whole, names, core):
+        import numpy as np
+
+        starts, block = open_windows(row, at, first, last, anchor)
+        found = starts[has(open_blocks.value, row, block + at)]
+        return names[found].view(np.int64), np.full(len(found), row), found + at
+
+    def repeated(give) -> DataFrame:
+        named = scan(give, "name long, row long, place long")
+        return named.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("n > 1").select("row", "place")
+
+    open_blocks = context.broadcast(marked(repeated(blocks)))
+    settled = runs.where("settled").select("row", "first", "last")
+    found = repeated(windows).select("row", "place", "place")
+    spans = settled.union(found).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
