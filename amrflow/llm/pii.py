@@ -35,14 +35,16 @@ SYLLABLES = {
 
 _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
-    "card": r"(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
-    "phone": r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)",
-    "access_key": r"(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?<=password=|passwd=|secret=|token=|api_key=|token = \"|secret = \"|password = \"|api_key = \")[^\s\"']{6,200}",
-    "name": rf"(?<=(?<!\w)(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? ){_NAME}(?: {_NAME})?",
+    "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "ip": r"(?=\d)(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
+    "card": r"(?=\d)(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
+    "phone": r"(?=[\d+(])(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)",
+    "access_key": r"(?=A[KS]IA)(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
+    "secret": r"(?<=[=\"])(?<=password=|passwd=|secret=|token=|api_key=|token = \"|secret = \"|password = \"|api_key = \")[^\s\"']{5,199}[^\s\"'.,;:!?)]",
+    "name": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\w)(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? ){_NAME}(?: {_NAME})?",
 }
+# What a text with entities always has; most texts don't, and need no closer look.
+HINT = rf"[\d@]|(?:password|passwd|secret|token|api_key) ?=|(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? \p{{Lu}}"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -52,7 +54,7 @@ def _digits(value: Column) -> Column:
 
 def _luhn(digits: Column) -> Column:
     """Luhn sum of a string of digits, the last one counted once."""
-    d = F.transform(F.split(F.reverse(digits), "(?!^)"), lambda c, i: (
+    d = F.transform(F.split(F.reverse(digits), "(?<=.)(?=.)"), lambda c, i: (
         c.try_cast("int") * (1 + i % 2) - F.when((i % 2 == 1) & (c.try_cast("int") > 4), 9).otherwise(0)))
     return F.aggregate(d, F.lit(0), lambda a, b: a + b)
 
@@ -102,7 +104,7 @@ def _surrogate(kind: Column, value: Column, form: Column, seed: Column, turn: in
 def _written(surface: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the format of the entity it replaces: digits take its digits' places."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
-    filled = F.aggregate(F.split(surface, "(?!^)"), start, lambda s, c: F.when(
+    filled = F.aggregate(F.split(surface, "(?<=.)(?=.)"), start, lambda s, c: F.when(
         c.rlike(r"\d"), F.struct(F.concat(s["out"], F.substr(surrogate, s["at"], F.lit(1))).alias("out"),
                                  (s["at"] + 1).alias("at"))
     ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))))["out"]
@@ -145,7 +147,8 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     columns = [c for c in docs.columns if c != "n_replaced"]
     row = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")
     found = docs.select(row, F.col(text).alias("t")).withColumn(
-        "found", F.coalesce(F.regexp_extract_all("t", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))
+        "found", F.when(F.col("t").rlike(HINT), F.regexp_extract_all("t", F.lit(ENTITY), F.lit(0))).otherwise(
+            F.array().cast("array<string>")))
     plain = found.where(F.size("found") == 0).select("row.*", F.lit(0).alias("n_replaced"))
     held = found.where(F.size("found") > 0).withColumn("no", F.monotonically_increasing_id()).checkpoint()
 
