@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from amrflow.session import fresh_dir
 
 QUERIES = 8192  # per block
-ROWS = 4096  # vectors hashed together in a task
+ROWS = 16_384  # vectors hashed together in a task
 
 
 def perturbations(costs: list[tuple[float, int, int]], n: int) -> Iterator[list[int]]:
@@ -142,6 +142,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8,
                                 chosen[order[a:b, t]] = True
                         found = np.flatnonzero(chosen)
                         found = found[keys[found] != ids[i]]
+                        rough = x[found] @ queries[i]
+                        if len(found) > 2 * k:  # equal vectors must score equally, so only clear losers go
+                            bar = np.partition(rough, -2 * k)[-2 * k]
+                            found = found[rough >= bar - 1e-9 * max(square, abs(bar))]
                         score = (x[found] * queries[i]).sum(axis=1)
                         first = np.lexsort((keys[found], -score))[:2 * k]
                         best[i] = sorted({*best[i], *zip((-score[first]).tolist(), keys[found][first].tolist())})[:2 * k]
