@@ -80,7 +80,9 @@ def _flag(v) -> bool:
 
 
 def uses_weights(spec: ModelSpec) -> bool:
-    return str(spec.params.get("class_weight", "balanced")).lower() != "none"
+    """Classes are balanced unless the spec says otherwise; boosted trees take rows as they are."""
+    default = "none" if spec.family == "gbt" else "balanced"
+    return str(spec.params.get("class_weight", default)).lower() != "none"
 
 
 def classifier(spec: ModelSpec, sum_weights: float, features: str = "scaled"):
@@ -108,7 +110,8 @@ def classifier(spec: ModelSpec, sum_weights: float, features: str = "scaled"):
             featureSubsetStrategy=_subset(p.get("max_features", "all")),
             subsamplingRate=float(p.get("subsample", 1.0)), seed=SEED, **common)
     if spec.family == "svm":
-        return LinearSVC(regParam=1.0 / (float(p.get("C", 1.0)) * sum_weights), maxIter=200, **common)
+        return LinearSVC(regParam=1.0 / (float(p.get("C", 1.0)) * sum_weights), maxIter=200,
+                         standardization=False, **common)
     raise ValueError(f"unknown model family {spec.family}")
 
 

@@ -232,7 +232,7 @@ def random_search(spark: SparkSession, root: str) -> DataFrame:
 
 BASELINE_MODELS = [
     ("logistic_regression", ModelSpec("lr", {"C": 1.0, "penalty": "l2"})),
-    ("random_forest", ModelSpec("rf", {"n_estimators": 100, "class_weight": "balanced"})),
+    ("random_forest", ModelSpec("rf", {"n_estimators": 500, "class_weight": "balanced"})),
     ("gradient_boosting", ModelSpec("gbt", {"n_estimators": 200, "max_depth": 3, "learning_rate": 0.1,
                                             "class_weight": "none"})),
     ("svm_rbf_approx", ModelSpec("svm", SVM_DEFAULT)),

@@ -109,3 +109,10 @@ def test_explain_uses_tuned_winner(spark, frames):
     bases = spark.read.parquet(paths["base_values"]).collect()
     assert [(r.drug, r.model) for r in bases] == [(drug, "lr")]
     assert spark.read.parquet(paths["importance"]).count() > 0
+
+
+def test_only_boosted_trees_leave_classes_unweighted():
+    from amrflow.ml.learners import ModelSpec, uses_weights
+
+    assert not uses_weights(ModelSpec("gbt", {"n_estimators": 200}))
+    assert all(uses_weights(ModelSpec(family, {})) for family in ("lr", "rf", "svm"))
