@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amrflow.operators import genes as G
+from amrflow.session import fresh_dir
 from amrflow.sources.tables import read_table
 
 
@@ -12,10 +13,20 @@ def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "gene_hits"), read_table(spark, root, "hit_files")
 
 
-def hit_file_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Status and row counts of every hit file (failed = header without gene column)."""
+def hit_file_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Status and row counts of every hit file (failed = header without gene column).
+
+    Failed files go to ``quarantine`` under ``out_dir``, with the header found
+    in them; all others go to ``files``.
+    """
+    out = out_dir or fresh_dir(spark, "hit_file_ingest")
     hits, listing = _inputs(spark, root)
-    return G.file_status(hits, listing).select("file_name", "sample_id", "status", "n_rows", "n_genes")
+    columns = ["file_name", "sample_id", "status", "n_rows", "n_genes"]
+    status = G.file_status(hits, listing).select(columns)
+    status.filter("status != 'failed'").write.mode("errorifexists").parquet(f"{out}/files")
+    status.filter("status = 'failed'").join(listing.select("file_name", "header_line"), "file_name").write.mode(
+        "errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/files").union(spark.read.parquet(f"{out}/quarantine").select(columns))
 
 
 def gene_tokens(spark: SparkSession, root: str) -> DataFrame:
