@@ -8,6 +8,10 @@ well each would have coded the training bytes, so no depth is chosen by hand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+NODES = 1 << 12  # nodes whose decisions are worked out at once
+
 
 def log_gamma(x):
     """Natural logarithm of the gamma function for arrays of positive numbers."""
@@ -30,6 +34,20 @@ def decisions(counts):
     return np.hstack(zeros[::-1]), np.hstack(ones[::-1])
 
 
+def block_log(counts):
+    """Natural log-probability that the estimates give all decisions behind rows of byte counts."""
+    import numpy as np
+
+    zero, one = decisions(counts)
+    return log_gamma(zero + .5) + log_gamma(one + .5) - log_gamma(zero + one + 1) - np.log(np.pi)
+
+
+def next_one(counts):
+    """Estimated probability of a one at each decision after rows of byte counts."""
+    zero, one = decisions(counts)
+    return (one + .5) / (zero + one + 1)
+
+
 def byte_log10(ones):
     """log10 probability of the 256 bytes from the probability of a one at each decision."""
     import numpy as np
@@ -42,58 +60,82 @@ def byte_log10(ones):
     return total
 
 
+class Level:
+    """The contexts of one length, sorted, and how often each byte follows them.
+
+    ``context`` and ``byte`` name the pairs that occur, ``n`` times each.  A
+    context's code holds its bytes with the latest lowest.
+    """
+
+    def __init__(self, context, byte, n):
+        import numpy as np
+
+        order = np.lexsort((byte, context))
+        self.codes, self.node = np.unique(context[order], return_inverse=True)
+        self.byte, self.n = byte[order], n[order]
+        self.rest = self.n.copy()  # what no longer context accounts for
+
+    def take_from(self, above: Level, parents) -> None:
+        """Subtract these counts from the rest of the contexts they extend."""
+        import numpy as np
+
+        pairs = above.node * 256 + above.byte
+        np.subtract.at(above.rest, np.searchsorted(pairs, parents[self.node] * 256 + self.byte), self.n)
+
+    def parts(self) -> Iterator[tuple]:
+        """A range of nodes at a time, with rows of 256 byte counts for all and for the rest."""
+        import numpy as np
+
+        for first in range(0, len(self.codes), NODES):
+            last = min(first + NODES, len(self.codes))
+            a, b = np.searchsorted(self.node, [first, last])
+            counts, rest = np.zeros((2, last - first, 256))
+            counts[self.node[a:b] - first, self.byte[a:b]] = self.n[a:b]
+            rest[self.node[a:b] - first, self.byte[a:b]] = self.rest[a:b]
+            yield slice(first, last), counts, rest
+
+
 class ContextTree:
-    """Built from ``levels``: for each depth the sorted context codes and their byte counts.
+    """Built from one ``Level`` for each depth, the empty context first.
 
-    A context's code holds its bytes with the latest lowest.  Contexts without a
-    node of their own share their parent's remaining counts.
+    Contexts without a node of their own share their parent's remaining counts.
     """
 
-    def __init__(self, levels: list[tuple]):
+    def __init__(self, levels: list[Level]):
         import numpy as np
 
         self.depth = len(levels) - 1
-        offset = np.cumsum([0, *(len(codes) for codes, _ in levels)])
+        offset = np.cumsum([0, *(len(level.codes) for level in levels)])
         self.child = np.full((offset[-1], 256), -1, np.int32)
-        parents = [None]
+        parents = [np.zeros(1, int)]
         for d in range(1, len(levels)):
-            codes = levels[d][0]
-            above = np.searchsorted(levels[d - 1][0], codes & np.uint64((1 << 8 * (d - 1)) - 1))
-            parents.append(above)
-            self.child[offset[d - 1] + above, (codes >> np.uint64(8 * (d - 1))).astype(int)] = offset[d] + np.arange(len(codes))
+            codes = levels[d].codes
+            parents.append(np.searchsorted(levels[d - 1].codes, codes & ((1 << 8 * (d - 1)) - 1)))
+            self.child[offset[d - 1] + parents[d], codes >> 8 * (d - 1)] = offset[d] + np.arange(len(codes))
+            levels[d].take_from(levels[d - 1], parents[d])
 
-        own, share, rest_one = [], [], []
+        share = []  # weight of a node's own estimates against those of longer contexts
         below = None  # summed log-probabilities of the kept children, by node
         for d in range(self.depth, -1, -1):
-            counts = levels[d][1]
-            zero, one = decisions(counts)
-            estimate = log_gamma(zero + .5) + log_gamma(one + .5) - log_gamma(zero + one + 1) - np.log(np.pi)
-            kt = ((one + .5) / (zero + one + 1)).astype(np.float32)
-            if d == self.depth:
-                weighted, weight, rest_kt = estimate, np.ones(estimate.shape, np.float32), kt
-            else:
-                rest = counts.copy()
-                np.subtract.at(rest, parents[d + 1], levels[d + 1][1])
-                zero, one = decisions(rest)
-                split = below + log_gamma(zero + .5) + log_gamma(one + .5) - log_gamma(zero + one + 1) - np.log(np.pi)
-                weighted = np.logaddexp(estimate, split) - np.log(2)
-                weight = np.exp(estimate - np.log(2) - weighted).astype(np.float32)
-                rest_kt = ((one + .5) / (zero + one + 1)).astype(np.float32)
-            own.insert(0, kt)
-            share.insert(0, weight)
-            rest_one.insert(0, rest_kt)
-            if d:
-                below = np.zeros((len(levels[d - 1][0]), 255))
-                np.add.at(below, parents[d], weighted)
+            share.insert(0, np.ones((len(levels[d].codes), 255), np.float32))
+            above = np.zeros((len(levels[d - 1].codes) if d else 1, 255))
+            for nodes, counts, rest in levels[d].parts():
+                weighted = estimate = block_log(counts)
+                if below is not None:
+                    weighted = np.logaddexp(estimate, below[nodes] + block_log(rest)) - np.log(2)
+                    share[0][nodes] = np.exp(estimate - np.log(2) - weighted)
+                np.add.at(above, parents[d][nodes], weighted)
+            below = above
 
         self.log10 = np.empty((offset[-1], 256), np.float32)
         mixed, left = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
-        for d in range(len(levels)):
-            if d:
-                mixed, left = mixed[parents[d]], left[parents[d]]
-            mixed, left = mixed + left * share[d] * own[d], left * (1 - share[d])
-            self.log10[offset[d]:offset[d + 1]] = byte_log10(
-                np.clip((mixed + left * rest_one[d]).astype(np.float64), 1e-9, 1 - 1e-9))
+        for d, level in enumerate(levels):
+            mixed, left = mixed[parents[d]], left[parents[d]]
+            for nodes, counts, rest in level.parts():
+                mixed[nodes] += left[nodes] * share[d][nodes] * next_one(counts)
+                left[nodes] *= 1 - share[d][nodes]
+                self.log10[offset[d]:offset[d + 1]][nodes] = byte_log10(
+                    np.clip(mixed[nodes] + left[nodes] * next_one(rest), 1e-9, 1 - 1e-9))
 
     def score(self, data, starts):
         """log10 probabilities of the texts in the byte array ``data``, one from each of ``starts``.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amrflow.llm.context_tree import ContextTree
+from amrflow.llm.context_tree import ContextTree, Level
 from amrflow.llm.stored import stored
 
 DEPTH = 5  # bytes of the longest context
@@ -87,8 +87,6 @@ def byte_strings(texts: DataFrame) -> DataFrame:
 
 def learn_tree(texts: DataFrame) -> ContextTree | None:
     """Context tree of the lower-cased texts in column ``t``; None if there are none."""
-    import numpy as np
-
     strings = stored(byte_strings(texts), "byte-strings")
     total = strings.agg(F.sum("n")).first()[0]
     if not total:
@@ -98,12 +96,8 @@ def learn_tree(texts: DataFrame) -> ContextTree | None:
         context = F.shiftright("code", 8).bitwiseAND((1 << 8 * d) - 1).alias("context")
         own = strings.groupBy(context, F.col("code").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n"))
         kept = own.groupBy("context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("byte", "n")).alias("next"))
-        nodes = kept.where(F.col("all") * SHARE >= total).orderBy("context").select("context", "next").collect()
-        counts = np.zeros((len(nodes), 256))
-        for i, row in enumerate(nodes):
-            for byte, n in row.next:
-                counts[i, byte] = n
-        levels.append((np.array([r.context for r in nodes], np.uint64), counts))
+        nodes = kept.where(F.col("all") * SHARE >= total).select("context", F.inline("next")).toArrow()
+        levels.append(Level(*(nodes[c].to_numpy() for c in ("context", "byte", "n"))))
     return ContextTree(levels)
 
 
