@@ -9,6 +9,7 @@ dataset and hold-out split instead.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -244,26 +245,30 @@ def _study(spark: SparkSession, frames: list[DrugData], settings: list[tuple[str
            parallelism: int = 8) -> DataFrame:
     """CV metrics (mean, population std) of each setting per drug, ranked by mean AUC.
 
-    Fold selectors are fitted first (concurrently per setting); then every
-    (drug, setting, fold) fit goes through one shared pool of concurrent jobs.
+    A drug's folds are cut once and shared by its settings.  All fold
+    selectors are fitted concurrently; then every (drug, setting, fold) fit
+    goes through one shared pool of concurrent jobs.
     """
-    jobs = []
-    for data in frames:
-        for name, spec, selector in settings:
-            sel = selector(data) if callable(selector) else (lambda tr, n, sw, d=data: list(range(len(d.genes))))
-            jobs += [((data.drug, name), spec, p) for p in S.fold_plans(data, sel, parallelism=parallelism)]
-    rows = []
-    for r in S.run_fits(jobs, parallelism):
-        drug, name = r["candidate"]
-        rows += [(drug, name, r["fold"], m, r[m]) for m in METRIC_NAMES]
-    df = spark.createDataFrame(rows, "drug string, setting string, fold int, metric string, value double")
-    wide = df.groupBy("drug", "setting").pivot("metric", METRIC_NAMES).agg(F.avg("value"))
-    spread = df.filter(F.col("metric") == "auc").groupBy("drug", "setting").agg(F.stddev_pop("value").alias("auc_std"))
-    out = wide.join(spread, ["drug", "setting"])
-    return out.select(
-        "drug", "setting", *[F.col(m).alias(f"{m}_mean") for m in METRIC_NAMES], "auc_std",
-        truncated_average_rank(F.col("auc"), ["drug"]).alias("rank"),
-    )
+    folds = {data.drug: S.fold_plans(data, lambda train, n, sw, d=data: list(range(len(d.genes))))
+             for data in frames}
+
+    def select(job: tuple) -> tuple:
+        data, name, spec, selector, plan = job
+        indices = selector(data)(plan.train, plan.n_rows, plan.sum_weights) if selector else plan.indices
+        return (data.drug, name), spec, replace(plan, indices=indices)
+
+    jobs = _concurrently(select, [(data, *setting, plan) for data in frames for setting in settings
+                                  for plan in folds[data.drug]], parallelism)
+    rows = [(*r["candidate"], r["fold"], *(r[m] for m in METRIC_NAMES)) for r in S.run_fits(jobs, parallelism)]
+    for plans in folds.values():
+        for plan in plans:
+            plan.train.unpersist()
+    df = spark.createDataFrame(
+        rows, f"drug string, setting string, fold int, {', '.join(f'{m} double' for m in METRIC_NAMES)}")
+    out = df.groupBy("drug", "setting").agg(
+        *[F.avg(m).alias(f"{m}_mean") for m in METRIC_NAMES],
+        *[F.stddev_pop(m).alias(f"{m}_std") for m in METRIC_NAMES])
+    return out.withColumn("rank", truncated_average_rank(F.col("auc_mean"), ["drug"]))
 
 
 def baseline_model_comparison(spark: SparkSession, root: str) -> DataFrame:
