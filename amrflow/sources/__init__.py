@@ -1,5 +1,6 @@
 """Readers of the raw inputs: parquet study tables, raw study files, hit-file listings."""
 
+from amrflow.sources.exports import read_export
 from amrflow.sources.files import (
     read_assemblies,
     read_failure_log,
@@ -9,4 +10,4 @@ from amrflow.sources.files import (
 )
 from amrflow.sources.tables import TABLES, read_table
 
-__all__ = ["TABLES", "read_table", "read_assemblies", "read_failure_log", "read_hit_folder", "read_id_list", "read_kmer_dumps"]
+__all__ = ["TABLES", "read_table", "read_assemblies", "read_export", "read_failure_log", "read_hit_folder", "read_id_list", "read_kmer_dumps"]

@@ -38,6 +38,7 @@ TABLES = {
         "closest_reference_name string, hmm_accession string, hmm_description string"
     ),
     "assembly_records": "file_name string, record_no int, header string, sequence string",
+    "region_assemblies": "file_name string, record_no int, header string, sequence string",
     "run_log": (
         "event_id bigint, stage string, item string, status string, output_bytes bigint, "
         "attempt int, started_at timestamp, finished_at timestamp, logged_at timestamp, "

@@ -33,7 +33,7 @@ def spark():
 
 TABLE_NAMES = [
     "genome_records", "assay_records", "id_lines", "fetch_failures", "hit_files", "gene_hits",
-    "assembly_records", "run_log", "predictions", "model_terms", "param_space",
+    "assembly_records", "region_assemblies", "run_log", "predictions", "model_terms", "param_space",
 ]
 
 

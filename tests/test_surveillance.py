@@ -1,10 +1,10 @@
-"""Surveillance queries against their SQL statements, and the quarantine of unreadable hit files."""
+"""Surveillance queries and k-mer vectors against their SQL statements, and the quarantine of unreadable hit files."""
 
 from __future__ import annotations
 
 import pytest
 
-from amrflow.plans import genes
+from amrflow.plans import genes, kmers
 from amrflow.plans import surveillance as P
 from tests.conftest import assert_same_rows, sf_dir
 
@@ -14,6 +14,8 @@ CASES = [
     (P.operating_point_report, P.OPERATING_POINTS_SQL),
     (P.gene_cooccurrence, P.GENE_PAIRS_SQL),
     (P.id_list_export, P.ID_LISTS_SQL),
+    (P.unassayed_resistance_calls, P.UNASSAYED_CALLS_SQL),
+    (kmers.kmer_feature_vectors, kmers.KMER_VECTORS_SQL),
 ]
 
 
