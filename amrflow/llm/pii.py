@@ -44,7 +44,7 @@ PATTERNS = {
     "name": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\w)(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? ){_NAME}(?: {_NAME})?",
 }
 # What a text with entities always has; most texts don't, and need no closer look.
-HINT = rf"[\d@]|(?:password|passwd|secret|token|api_key) ?=|(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? \p{{Lu}}"
+HINT = rf"[\d@]|A[KS]IA|(?:password|passwd|secret|token|api_key) ?=|(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? \p{{Lu}}"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
