@@ -34,13 +34,14 @@ SYLLABLES = {
 }
 
 _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+# The first that matches at a place counts; a secret may look like one of the others in part.
 PATTERNS = {
+    "secret": r"(?<=[=\"])(?<=password=|passwd=|secret=|token=|api_key=|token = \"|secret = \"|password = \"|api_key = \")(?=[^\s\"']{5}[.,;:!?)]*+[^\s\"'.,;:!?)])(?:[.,;:!?)]*+[^\s\"'.,;:!?)]++)++",
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?=\d)(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "card": r"(?=\d)(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
     "phone": r"(?=[\d+(])(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)",
     "access_key": r"(?=A[KS]IA)(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?<=[=\"])(?<=password=|passwd=|secret=|token=|api_key=|token = \"|secret = \"|password = \"|api_key = \")[^\s\"']{5,199}[^\s\"'.,;:!?)]",
     "name": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\w)(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? ){_NAME}(?: {_NAME})?",
 }
 # What a text with entities always has; most texts don't, and need no closer look.
@@ -98,7 +99,7 @@ def _surrogate(kind: Column, value: Column, form: Column, seed: Column, turn: in
                 F.substr(value, F.lit(1), national), F.substr(digits, F.lit(1), F.length(value) - national)))
             .when(kind == "access_key", F.concat(F.substring(value, 1, 4), F.substring(letters, 1, 16)))
             .when(kind == "name", name)
-            .otherwise(F.substr(F.repeat(seed, 4), F.lit(1), F.length(value) + turn // 4)))
+            .otherwise(F.substr(F.repeat(seed, (F.length(value) / 64).cast("int") + 2 + turn // 256), F.lit(1), F.length(value) + turn // 4)))
 
 
 def _written(surface: Column, kind: Column, surrogate: Column) -> Column:
