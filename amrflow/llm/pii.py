@@ -40,7 +40,8 @@ PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?=\d)(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "card": r"(?=\d)(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
-    "phone": r"(?=[\d+(])(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)",
+    "phone": r"(?=[\d+(])(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)"
+             r"|(?=\+)(?<![\w+.-])\+\d(?:(?:[ .-]|\)[ .-]?|[ .-]?\()?\d){7,14}(?![\w]|[.-]\d)",
     "access_key": r"(?=A[KS]IA)(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
     "name": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\w)(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? ){_NAME}(?: {_NAME})?",
 }
