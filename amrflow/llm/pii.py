@@ -10,6 +10,8 @@ stay valid, names keep gender and script, phone numbers their punctuation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,22 @@ SYLLABLES = {
 }
 
 _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+_LABEL = r"password=|passwd=|secret=|token=|api_key=|token = \"|secret = \"|password = \"|api_key = \""  # what precedes a secret
 # The first that matches at a place counts; a secret may look like one of the others in part.
 PATTERNS = {
-    "secret": r"(?<=[=\"])(?<=password=|passwd=|secret=|token=|api_key=|token = \"|secret = \"|password = \"|api_key = \")(?=[^\s\"']{5}[.,;:!?)]*+[^\s\"'.,;:!?)])(?:[.,;:!?)]*+[^\s\"'.,;:!?)]++)++",
+    "secret": rf"(?<=[=\"])(?<={_LABEL})(?=[^\s\"']{{5}}[.,;:!?)]*+[^\s\"'.,;:!?)])(?:[.,;:!?)]*+[^\s\"'.,;:!?)]++)++",
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?=\d)(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
-    "card": r"(?=\d)(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
+    # a run of numbers, in which ``CARDS`` are looked for
+    "card": r"(?=\d)(?<![\w+.-])(?=\d++(?!\w|\.\d))\d(?:\d|[ -](?=\d++(?!\w|\.\d))\d){12,}+",
     "phone": r"(?=[\d+(])(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)"
              r"|(?=\+)(?<![\w+.-])\+\d(?:(?:[ .-]|\)[ .-]?|[ .-]?\()?\d){7,14}(?![\w]|[.-]\d)",
     "access_key": r"(?=A[KS]IA)(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
     "name": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\w)(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? ){_NAME}(?: {_NAME})?",
 }
+# How the digits of payment cards are grouped: as usual, or else in any way.
+CARDS = [[r"\d{13,19}", r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])\d{6}\2\d{4,5}"],
+         [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]]
 # What a text with entities always has; most texts don't, and need no closer look.
 HINT = rf"[\d@]|A[KS]IA|(?:password|passwd|secret|token|api_key) ?=|(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? \p{{Lu}}"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -62,17 +69,52 @@ def _luhn(digits: Column) -> Column:
 
 
 def kind_of(entity: Column) -> Column:
-    """The name in ``PATTERNS`` of a detected entity; null for numbers that are no valid card."""
+    """The name in ``PATTERNS`` of a detected entity."""
     digits = _digits(entity)
     return (F.when(entity.contains("@") & entity.rlike(r"^[\w.+-]+@[A-Za-z0-9.-]+$"), "email")
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
-            .when(entity.rlike(r"^\d[\d -]{11,}\d$") & (F.length(digits) >= 13), F.when(_luhn(digits) % 10 == 0, "card"))
+            .when(entity.rlike(r"^\d[\d -]{11,}\d$") & F.length(digits).between(13, 19) & (_luhn(digits) % 10 == 0), "card")
             .when(entity.rlike(r"^[+(\d][\d ().-]+\d$") & F.length(digits).between(8, 15), "phone")
             .when(entity.rlike(r"^A[KS]IA[A-Z0-9]{16}$"), "access_key")
             .when(entity.rlike(rf"^{_NAME}( {_NAME})?$") & ~entity.rlike(r"\d"), "name")
             .otherwise("secret"))
 
 
+def _cut(text: Column, pattern: Column) -> Column:
+    """``text`` in pieces, of which every second one matches ``pattern``; the first and last don't."""
+    def cut(m: Column) -> Column:
+        return F.flatten(F.zip_with(F.split(text, m, -1), F.regexp_extract_all(text, m, F.lit(0)), lambda a, b: F.when(
+            b.isNull(), F.array(a)).otherwise(F.array(a, b))))
+
+    return F.transform(F.array(pattern), cut)[0]  # works out the pattern once
+
+
+def _cut_rest(pieces: Column, cut: Callable[[Column], Column]) -> Column:
+    """``pieces`` of a text with those between the matches cut further."""
+    return F.flatten(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.array(p)).otherwise(cut(p))))
+
+
+def _valid_cards(text: Column, groupings: list[str]) -> Column:
+    """Pattern of the valid card numbers in a run of numbers, which may overlap."""
+    starting = F.concat(*(F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({g})(?!\d))"), F.lit(1)) for g in groupings))
+    valid = F.filter(starting, lambda c: _luhn(_digits(c)) % 10 == 0)
+    return F.when(F.size(valid) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(valid, "|"), F.lit(r")(?!\d)"))).otherwise("(?!)")
+
+
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces, of which every second one is an entity or empty."""
+    def numbers(run: Column) -> Column:
+        cut = F.array(run)
+        for groupings in CARDS:
+            cut = _cut_rest(cut, lambda p, g=groupings: _cut(p, _valid_cards(p, g)))
+        return _cut_rest(cut, lambda p: _cut(p, F.lit(PATTERNS["phone"])))
+
+    none = F.array(F.lit(""))
+    return F.transform(F.array(_cut(text, F.lit(ENTITY))), lambda found: F.flatten(F.transform(found, lambda p, i: F.when(
+        (i % 2 == 1) & p.rlike(rf"^{PATTERNS['card']}$") & ~found[i - 1].rlike(rf"(?:{_LABEL})$"),
+        F.concat(none, numbers(p), none)).otherwise(F.array(p)))))[0]
+
+
 def _pick(options: list[str], seed: Column, n: int) -> Column:
     """One of ``options``, chosen by the ``n``-th pair of hex digits of ``seed``."""
     at = F.conv(F.substring(seed, 2 * n + 1, 2), 16, 10).cast("int") % len(options)
@@ -148,17 +190,17 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     ensure_checkpoint_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c != "n_replaced"]
     row = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")
-    found = docs.select(row, F.col(text).alias("t")).withColumn(
-        "found", F.when(F.col("t").rlike(HINT), F.regexp_extract_all("t", F.lit(ENTITY), F.lit(0))).otherwise(
-            F.array().cast("array<string>")))
-    plain = found.where(F.size("found") == 0).select("row.*", F.lit(0).alias("n_replaced"))
-    held = found.where(F.size("found") > 0).withColumn("no", F.monotonically_increasing_id()).checkpoint()
+    found = docs.select(row, F.col(text).alias("t"))
+    hint = F.coalesce(F.col("t").rlike(HINT), F.lit(False))
+    plain = found.where(~hint).select("row.*", F.lit(0).alias("n_replaced"))
+    held = found.where(hint).select("row", "t", _pieces(F.col("t")).alias("pieces")).withColumn(
+        "no", F.monotonically_increasing_id()).checkpoint()
 
     kind, entity = kind_of(F.col("entity")), F.col("entity")
     value = (F.when(F.col("kind").isin("card", "phone"), _digits(entity))
              .when(F.col("kind").isin("email", "name"), F.lower(entity)).otherwise(entity))
-    named = held.select("no", F.explode(F.array_distinct("found")).alias("entity"),
-                        F.col("t")).withColumn("kind", kind).where("kind is not null").withColumn("value", value)
+    named = held.select("no", F.explode(F.array_distinct(F.filter("pieces", lambda p, i: (i % 2 == 1) & (p != "")))).alias("entity"),
+                        F.col("t")).withColumn("kind", kind).withColumn("value", value)
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     title = rf"(?:{'|'.join(TITLES['f'])})\.? "
     woman = (F.col("kind") == "name") & F.rlike("t", F.concat(F.lit(rf"(?<!\w){title}"), F.lit(r"\Q"), entity, F.lit(r"\E")))
@@ -168,12 +210,10 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     written = named.join(chosen, ["kind", "value"]).select(
         "no", "entity", _written(entity, F.col("kind"), F.col("surrogate")).alias("new"))
     by_row = written.groupBy("no").agg(F.map_from_entries(F.collect_set(F.struct("entity", "new"))).alias("new"))
-    merged = held.join(by_row, "no", "left").select(
-        "row", "found", F.col("new"), F.split("t", ENTITY, -1).alias("between"))
-    swapped = F.transform("found", lambda e: F.coalesce(F.try_element_at(F.col("new"), e), e))
-    whole = F.array_join(F.zip_with("between", F.concat(swapped, F.array(F.lit(""))),
-                                    lambda a, b: F.concat(a, b)), "")
-    changed = F.size(F.filter("found", lambda e: F.coalesce(F.map_contains_key(F.col("new"), e), F.lit(False))))
+    merged = held.join(by_row, "no", "left")
+    whole = F.array_join(F.transform("pieces", lambda p, i: F.when(
+        (i % 2 == 1) & (p != ""), F.try_element_at("new", p)).otherwise(p)), "")
+    changed = F.size(F.filter("pieces", lambda p, i: (i % 2 == 1) & (p != "")))
     replaced = merged.select("row", whole.alias("whole"), changed.alias("n_replaced")).select(
         *(F.col("whole").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in columns), "n_replaced")
     return plain.unionByName(replaced)
