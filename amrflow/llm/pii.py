@@ -1,7 +1,8 @@
 """Personal data and secrets replaced by surrogates of the same kind.
 
 Detected entities are e-mail and IP addresses, phone and payment card numbers,
-access keys, passwords and tokens, and names that follow a form of address.
+access keys, passwords and tokens, and names that follow a form of address,
+with every other mention of their parts in the same text.
 Every different entity gets one keyed surrogate for the whole corpus, whatever
 way it is written, and no two entities share one; so texts still tell who is
 the same and who is not.  Surrogates keep the kind and format: card numbers
@@ -21,15 +22,18 @@ from amrflow.session import ensure_checkpoint_dir
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Signora", "госпожа", "г-жа"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "господин", "г-н"],
+    "n": ["Dr", "Prof", "Doctor", "Professor", "доктор", "профессор"],  # tells none
 }
 # Surrogate names by script and gender: given names, and endings of family names.
 GIVEN = {
     "latin_f": ["Anna", "Clara", "Elena", "Irene", "Julia", "Laura", "Maria", "Nora", "Sofia", "Vera"],
     "latin_m": ["Adam", "David", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Simon", "Victor"],
+    "latin_n": ["Alex", "Charlie", "Jamie", "Kim", "Lee", "Morgan", "Noel", "Robin", "Sam", "Taylor"],
     "cyrillic_f": ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья", "Юлия"],
     "cyrillic_m": ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Иван", "Макар", "Олег", "Павел", "Юрий"],
+    "cyrillic_n": ["Валя", "Женя", "Мика", "Ники", "Паша", "Саша", "Слава", "Тоша", "Шура", "Яся"],
 }
-ENDING = {"latin_f": "er", "latin_m": "er", "cyrillic_f": "ова", "cyrillic_m": "ов"}
+ENDING = {"latin_f": "er", "latin_m": "er", "latin_n": "er", "cyrillic_f": "ова", "cyrillic_m": "ов", "cyrillic_n": "енко"}
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "we", "zi", "lu"],
     "cyrillic": ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "ве", "зи", "лу"],
@@ -47,13 +51,15 @@ PATTERNS = {
     "phone": r"(?=[\d+(])(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)"
              r"|(?=\+)(?<![\w+.-])\+\d(?:(?:[ .-]|\)[ .-]?|[ .-]?\()?\d){7,14}(?![\w]|[.-]\d)",
     "access_key": r"(?=A[KS]IA)(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
-    "name": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\w)(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? ){_NAME}(?: {_NAME})?",
 }
+_TITLE = "|".join(t for k in TITLES for t in TITLES[k])
+# A form of address with a family name, or a given name and a family name.
+NAMED = rf"(?=\p{{L}})(?<!\w)(?:{_TITLE})\.? {_NAME}(?: {_NAME})?"
 # How the digits of payment cards are grouped: as usual, or else in any way.
 CARDS = [[r"\d{13,19}", r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])\d{6}\2\d{4,5}"],
          [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]]
 # What a text with entities always has; most texts don't, and need no closer look.
-HINT = rf"[\d@]|A[KS]IA|(?:password|passwd|secret|token|api_key) ?=|(?:{'|'.join(t for k in TITLES for t in TITLES[k])})\.? \p{{Lu}}"
+HINT = rf"[\d@]|A[KS]IA|(?:password|passwd|secret|token|api_key) ?=|(?:{_TITLE})\.? \p{{Lu}}"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -69,14 +75,14 @@ def _luhn(digits: Column) -> Column:
 
 
 def kind_of(entity: Column) -> Column:
-    """The name in ``PATTERNS`` of a detected entity."""
+    """What a detected entity is: a name in ``PATTERNS``, or "name"."""
     digits = _digits(entity)
     return (F.when(entity.contains("@") & entity.rlike(r"^[\w.+-]+@[A-Za-z0-9.-]+$"), "email")
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
             .when(entity.rlike(r"^\d[\d -]{11,}\d$") & F.length(digits).between(13, 19) & (_luhn(digits) % 10 == 0), "card")
             .when(entity.rlike(r"^[+(\d][\d ().-]+\d$") & F.length(digits).between(8, 15), "phone")
             .when(entity.rlike(r"^A[KS]IA[A-Z0-9]{16}$"), "access_key")
-            .when(entity.rlike(rf"^{_NAME}( {_NAME})?$") & ~entity.rlike(r"\d"), "name")
+            .when(entity.rlike(rf"^{_NAME}$"), "name")
             .otherwise("secret"))
 
 
@@ -101,8 +107,13 @@ def _valid_cards(text: Column, groupings: list[str]) -> Column:
     return F.when(F.size(valid) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(valid, "|"), F.lit(r")(?!\d)"))).otherwise("(?!)")
 
 
-def _pieces(text: Column) -> Column:
-    """``text`` in pieces, of which every second one is an entity or empty."""
+def _name_words(named: Column) -> Column:
+    """The names in a match of ``NAMED``, without the ending of a genitive."""
+    return F.transform(F.slice(F.split(named, " "), 2, 2), lambda w: F.regexp_replace(w, "(?:['’]s?|-)$", ""))
+
+
+def _pieces(text: Column, named: Column) -> Column:
+    """``text`` in pieces, of which every second one is an entity or empty; ``named`` has its matches of ``NAMED``."""
     def numbers(run: Column) -> Column:
         cut = F.array(run)
         for groupings in CARDS:
@@ -110,9 +121,14 @@ def _pieces(text: Column) -> Column:
         return _cut_rest(cut, lambda p: _cut(p, F.lit(PATTERNS["phone"])))
 
     none = F.array(F.lit(""))
-    return F.transform(F.array(_cut(text, F.lit(ENTITY))), lambda found: F.flatten(F.transform(found, lambda p, i: F.when(
+    # longer names come before those they start with
+    names = F.array_join(F.sort_array(F.array_distinct(F.flatten(F.transform(named, _name_words))), False), "|")
+    mention = F.concat(F.lit(r"(?<![\p{L}\d_])(?:"), names, F.lit(r")(?![\p{L}\d_])"))
+    pieces = F.transform(F.array(_cut(text, F.lit(ENTITY))), lambda found: F.flatten(F.transform(found, lambda p, i: F.when(
         (i % 2 == 1) & p.rlike(rf"^{PATTERNS['card']}$") & ~found[i - 1].rlike(rf"(?:{_LABEL})$"),
         F.concat(none, numbers(p), none)).otherwise(F.array(p)))))[0]
+    rest = F.transform(F.array(mention), lambda m: _cut_rest(pieces, lambda p: _cut(p, m)))[0]  # works out the pattern once
+    return F.when(F.size(named) > 0, rest).otherwise(pieces)
 
 
 def _pick(options: list[str], seed: Column, n: int) -> Column:
@@ -132,9 +148,10 @@ def _surrogate(kind: Column, value: Column, form: Column, seed: Column, turn: in
     name = F.lit(None).cast("string")
     for which, given in GIVEN.items():
         parts = [_pick(SYLLABLES[which[:-2]], seed, n) for n in range(1, 4 + turn % 12)]
-        family = F.concat(F.initcap(F.concat(*parts)), F.lit(ENDING[which]))
-        whole = F.when(value.contains(" "), F.concat(_pick(given, seed, 0), F.lit(" "), family)).otherwise(family)
-        name = F.when(form == which, whole).otherwise(name)
+        family = F.initcap(F.concat(*parts, F.lit(ENDING[which])))
+        # there are few given names, so later draws lengthen them
+        first = F.initcap(F.concat(_pick(given, seed, 0), *(parts if turn else [])))
+        name = F.when(form == f"{which}_family", family).when(form == f"{which}_given", first).otherwise(name)
     return (F.when(kind == "email", F.concat(F.lit("user."), F.substring(seed, 1, 12), F.lit("@example.org")))
             .when(kind == "ip", F.concat_ws(".", F.lit("10") if turn < 4 else F.conv(F.substring(seed, 9, 2), 16, 10), *octet))
             .when(kind == "card", F.concat(body, check.cast("string")))
@@ -193,19 +210,24 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     found = docs.select(row, F.col(text).alias("t"))
     hint = F.coalesce(F.col("t").rlike(HINT), F.lit(False))
     plain = found.where(~hint).select("row.*", F.lit(0).alias("n_replaced"))
-    held = found.where(hint).select("row", "t", _pieces(F.col("t")).alias("pieces")).withColumn(
+    held = found.where(hint).withColumn("named", F.regexp_extract_all("t", F.lit(NAMED), F.lit(0))).select(
+        "row", "named", _pieces(F.col("t"), F.col("named")).alias("pieces")).withColumn(
         "no", F.monotonically_increasing_id()).checkpoint()
 
     kind, entity = kind_of(F.col("entity")), F.col("entity")
     value = (F.when(F.col("kind").isin("card", "phone"), _digits(entity))
-             .when(F.col("kind").isin("email", "name"), F.lower(entity)).otherwise(entity))
+             .when(F.col("kind") == "email", F.lower(entity))
+             .when(F.col("kind") == "name", F.initcap(entity)).otherwise(entity))
     named = held.select("no", F.explode(F.array_distinct(F.filter("pieces", lambda p, i: (i % 2 == 1) & (p != "")))).alias("entity"),
-                        F.col("t")).withColumn("kind", kind).withColumn("value", value)
+                        "named").withColumn("kind", kind).withColumn("value", value)
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    title = rf"(?:{'|'.join(TITLES['f'])})\.? "
-    woman = (F.col("kind") == "name") & F.rlike("t", F.concat(F.lit(rf"(?<!\w){title}"), F.lit(r"\Q"), entity, F.lit(r"\E")))
+    own = F.filter("named", lambda n: F.array_contains(_name_words(n), entity))
+    titles = F.transform(own, lambda n: F.regexp_extract(n, r"^[^ .]+", 0))
+    gender = F.when(F.arrays_overlap(titles, F.array(*map(F.lit, TITLES["f"]))), "_f").when(
+        F.arrays_overlap(titles, F.array(*map(F.lit, TITLES["m"]))), "_m").otherwise("_n")
+    given = F.exists(own, lambda n: F.element_at(_name_words(n), -1) != entity)
     named = named.withColumn("form", F.when(F.col("kind") == "name", F.concat(
-        script, F.when(woman, "_f").otherwise("_m")))).drop("t").checkpoint()
+        script, gender, F.when(given, "_given").otherwise("_family")))).drop("named").checkpoint()
     chosen = surrogates(named.groupBy("kind", "value").agg(F.min("form").alias("form")), secret)
     written = named.join(chosen, ["kind", "value"]).select(
         "no", "entity", _written(entity, F.col("kind"), F.col("surrogate")).alias("new"))
