@@ -5,8 +5,8 @@ documents.  Their longest contexts have counts of their own; shorter contexts
 share Kneser-Ney continuation counts, so an expression that neither class has
 shown much of costs both the same, while a new ending on a toxic stem still
 tells.  Each word's two log-likelihoods are divided by its length and compared.
-A document is judged by its two most telling words: abuse is a few words among
-many ordinary ones, which a mean over the whole text would hide.
+A document is judged by its most telling word: one abusive word is enough, and
+a mean with the ordinary words around it would hide it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from amrflow.llm.bpe import Remembering
 ORDER = 5  # characters per n-gram, word boundaries included
 DISCOUNT = 0.75
 SAMPLE = 2000  # labelled documents per class and purpose
-TELLING = 2  # words that decide
 
 find_words = re.compile(r"[^\W\d_]+").findall
 
@@ -87,14 +86,8 @@ class ClassModels:
         return sum(map(self.ratio.__getitem__, grams(word))) / (len(word) + 1)
 
     def evidence(self, text: str | None) -> float:
-        """Mean log-likelihood ratio per character of the most telling words; 0 for missing words."""
-        found = list(map(self.word.__getitem__, find_words((text or "").lower())))
-        total = 0.0
-        for _ in range(min(TELLING, len(found))):
-            best = max(found)
-            found.remove(best)
-            total += best
-        return total / TELLING
+        """Log-likelihood ratio per character of the most telling word; 0 without words."""
+        return max(map(self.word.__getitem__, find_words((text or "").lower())), default=0.0)
 
 
 def _sample(labels: DataFrame, key: str, label: str, where: Column) -> DataFrame:
