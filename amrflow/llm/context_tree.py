@@ -4,15 +4,15 @@ The context of a byte is the bytes before it, latest first.  Every byte is
 eight binary decisions, and each node of the tree has a Krichevsky-Trofimov
 estimate for each decision.  Weighting mixes the estimates of all depths by how
 well each would have coded the training bytes, so no depth is chosen by hand.
+
+A string's code holds its context and then one more byte, the latest lowest.
+Nodes of two or more bytes belong to the subtree of the last two, which can be
+handled without the others once the nodes above are known.  A decision is named
+by a one and the bits before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-NODES = 1 << 12  # nodes whose decisions are worked out at once
-
-
 def log_gamma(x):
     """Natural logarithm of the gamma function for arrays of positive numbers."""
     import numpy as np
@@ -22,137 +22,85 @@ def log_gamma(x):
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
 
 
-def decisions(counts):
-    """Zeros and ones at the 255 binary decisions, first bit first, for rows of 256 byte counts."""
+def _estimate(zero, one):
+    """Natural log-probability that the estimate gives these numbers of zeros and ones."""
     import numpy as np
 
-    zeros, ones, level = [], [], counts
-    while level.shape[1] > 1:
-        zeros.append(level[:, 0::2])
-        ones.append(level[:, 1::2])
-        level = level[:, 0::2] + level[:, 1::2]
-    return np.hstack(zeros[::-1]), np.hstack(ones[::-1])
+    return log_gamma(zero + .5) + log_gamma(one + .5) - log_gamma(zero + one + 1) - np.log(np.pi)
 
 
-def block_log(counts):
-    """Natural log-probability that the estimates give all decisions behind rows of byte counts."""
+def _weigh(zero, one, below):
+    """Weighted log-probability of nodes, and the share of their own estimate in it."""
     import numpy as np
 
-    zero, one = decisions(counts)
-    return log_gamma(zero + .5) + log_gamma(one + .5) - log_gamma(zero + one + 1) - np.log(np.pi)
-
+    own = _estimate(zero, one)
+    weighted = np.logaddexp(own, below) - np.log(2)
+    return weighted, np.exp(own - np.log(2) - weighted)
 
-def next_one(counts):
-    """Estimated probability of a one at each decision after rows of byte counts."""
-    zero, one = decisions(counts)
-    return (one + .5) / (zero + one + 1)
 
-
-def byte_log10(ones):
-    """log10 probability of the 256 bytes from the probability of a one at each decision."""
+def _mix(above, zero, one, share):
+    """Go one level down: what is mixed, the weight left, and the estimate of the longest context seen."""
     import numpy as np
 
-    total, at = np.zeros((len(ones), 1)), 0
-    while total.shape[1] < 256:
-        p = ones[:, at:at + total.shape[1]]
-        at += total.shape[1]
-        total = np.stack([total + np.log10(1 - p), total + np.log10(p)], axis=2).reshape(len(ones), -1)
-    return total
+    mixed, left, last = above
+    seen, own = zero + one > 0, (one + .5) / (zero + one + 1)
+    return (mixed + np.where(seen, left * share * own, 0), left * np.where(seen, 1 - share, 1), np.where(seen, own, last))
 
 
-class Level:
-    """The contexts of one length, sorted, and how often each byte follows them.
+def _levels(codes, n, depth, k):
+    """For the decision on bit ``k``: place of each code among the longest nodes, and all levels, longest first.
 
-    ``context`` and ``byte`` name the pairs that occur, ``n`` times each.  A
-    context's code holds its bytes with the latest lowest.
+    A level has its nodes' keys, zeros, ones, weighted log-probabilities, shares, and the place of each one's parent.
     """
+    import numpy as np
 
-    def __init__(self, context, byte, n):
-        import numpy as np
-
-        order = np.lexsort((byte, context))
-        self.codes, self.node = np.unique(context[order], return_inverse=True)
-        self.byte, self.n = byte[order], n[order]
-        self.rest = self.n.copy()  # what no longer context accounts for
-
-    def take_from(self, above: Level, parents) -> None:
-        """Subtract these counts from the rest of the contexts they extend."""
-        import numpy as np
+    byte = codes & 255
+    keys, place = np.unique(codes >> 8 << 8 | 1 << k | byte >> 8 - k, return_inverse=True)
+    bit = byte >> 7 - k & 1
+    zero, one = (np.bincount(place, n * (bit == b), len(keys)) for b in (0, 1))
+    weighted, share, levels = _estimate(zero, one), np.ones(len(keys)), []
+    for d in range(depth - 1, 1, -1):
+        shorter, parent = np.unique(keys & (1 << 8 * d + 8) - 1, return_inverse=True)
+        levels.append((keys, zero, one, weighted, share, parent))
+        zero, one, below = (np.bincount(parent, x, len(shorter)) for x in (zero, one, weighted))
+        keys = shorter
+        weighted, share = _weigh(zero, one, below)
+    return place, [*levels, (keys, zero, one, weighted, share, None)]
+
+
+def subtree_roots(codes, n, depth):
+    """Latest byte and decision (as one key), zeros, ones and weighted log-probability of all nodes of two bytes."""
+    import numpy as np
 
-        pairs = above.node * 256 + above.byte
-        np.subtract.at(above.rest, np.searchsorted(pairs, parents[self.node] * 256 + self.byte), self.n)
+    roots = [_levels(codes, n, depth, k)[1][-1][:4] for k in range(8)]
+    keys, *sums = (np.concatenate(x) for x in zip(*roots))
+    return keys & 0xffff, *sums
 
-    def parts(self) -> Iterator[tuple]:
-        """A range of nodes at a time, with rows of 256 byte counts for all and for the rest."""
-        import numpy as np
 
-        for first in range(0, len(self.codes), NODES):
-            last = min(first + NODES, len(self.codes))
-            a, b = np.searchsorted(self.node, [first, last])
-            counts, rest = np.zeros((2, last - first, 256))
-            counts[self.node[a:b] - first, self.byte[a:b]] = self.n[a:b]
-            rest[self.node[a:b] - first, self.byte[a:b]] = self.rest[a:b]
-            yield slice(first, last), counts, rest
+def top(keys, zero, one, weighted):
+    """What ``_mix`` gives for every key of latest byte and decision, from summed ``subtree_roots``."""
+    import numpy as np
 
+    z, o, below = np.zeros((3, 256, 256))
+    for table, values in ((z, zero), (o, one), (below, weighted)):
+        table.ravel()[keys] = values
+    inner, share = _weigh(z, o, below)
+    z0, o0 = z.sum(0), o.sum(0)
+    start = _mix((0., 1., .5), z0, o0, _weigh(z0, o0, inner.sum(0))[1])
+    return tuple(x.ravel() for x in _mix(start, z, o, share))
 
-class ContextTree:
-    """Built from one ``Level`` for each depth, the empty context first.
 
-    Contexts without a node of their own share their parent's remaining counts.
-    """
+def log10_probabilities(codes, n, depth, above):
+    """log10 probability of each code's last byte after its context; ``above`` comes from ``top``."""
+    import numpy as np
 
-    def __init__(self, levels: list[Level]):
-        import numpy as np
-
-        self.depth = len(levels) - 1
-        offset = np.cumsum([0, *(len(level.codes) for level in levels)])
-        self.child = np.full((offset[-1], 256), -1, np.int32)
-        parents = [np.zeros(1, int)]
-        for d in range(1, len(levels)):
-            codes = levels[d].codes
-            parents.append(np.searchsorted(levels[d - 1].codes, codes & ((1 << 8 * (d - 1)) - 1)))
-            self.child[offset[d - 1] + parents[d], codes >> 8 * (d - 1)] = offset[d] + np.arange(len(codes))
-            levels[d].take_from(levels[d - 1], parents[d])
-
-        share = []  # weight of a node's own estimates against those of longer contexts
-        below = None  # summed log-probabilities of the kept children, by node
-        for d in range(self.depth, -1, -1):
-            share.insert(0, np.ones((len(levels[d].codes), 255), np.float32))
-            above = np.zeros((len(levels[d - 1].codes) if d else 1, 255))
-            for nodes, counts, rest in levels[d].parts():
-                weighted = estimate = block_log(counts)
-                if below is not None:
-                    weighted = np.logaddexp(estimate, below[nodes] + block_log(rest)) - np.log(2)
-                    share[0][nodes] = np.exp(estimate - np.log(2) - weighted)
-                np.add.at(above, parents[d][nodes], weighted)
-            below = above
-
-        self.log10 = np.empty((offset[-1], 256), np.float32)
-        mixed, left = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
-        for d, level in enumerate(levels):
-            mixed, left = mixed[parents[d]], left[parents[d]]
-            for nodes, counts, rest in level.parts():
-                mixed[nodes] += left[nodes] * share[d][nodes] * next_one(counts)
-                left[nodes] *= 1 - share[d][nodes]
-                self.log10[offset[d]:offset[d + 1]][nodes] = byte_log10(
-                    np.clip(mixed[nodes] + left[nodes] * next_one(rest), 1e-9, 1 - 1e-9))
-
-    def score(self, data, starts):
-        """log10 probabilities of the texts in the byte array ``data``, one from each of ``starts``.
-
-        Each text stands after ``depth`` zero bytes, which are its first
-        context and are not scored.
-        """
-        import numpy as np
-
-        d0, n = self.depth, len(data)
-        node = np.zeros(n - d0, np.int32)
-        alive = np.ones(n - d0, bool)
-        for d in range(d0):
-            deeper = self.child[node, data[d0 - 1 - d:n - 1 - d]]
-            alive &= deeper >= 0
-            node = np.where(alive, deeper, node)
-        cost = self.log10[node, data[d0:]].astype(np.float64)
-        spare = (np.asarray(starts)[1:, None] + np.arange(-d0, 0)).ravel() - d0  # zero bytes between texts
-        cost[spare] = 0
-        return np.add.reduceat(cost, np.asarray(starts) - d0)
+    total = np.zeros(len(codes))
+    for k in range(8):
+        place, levels = _levels(codes, n, depth, k)
+        state = tuple(x[levels[-1][0] & 0xffff] for x in above)
+        for keys, zero, one, _, share, parent in reversed(levels):
+            state = _mix(state if parent is None else tuple(x[parent] for x in state), zero, one, share)
+        mixed, left, last = state
+        ones = np.clip(mixed + left * last, 1e-9, 1 - 1e-9)[place]
+        total += np.log10(np.where(codes >> 7 - k & 1, ones, 1 - ones))
+    return total
