@@ -25,11 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id of each group of near copies; those without an id stay."""
-    groups = near_duplicates(docs.where("doc_id is not null"))
-    kept = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns).union(
-        docs.where("doc_id is null"))
+    """The document of smallest id of each group of near copies, or one without an id if none has any."""
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered, key="row").join(numbered.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = stored(groups.groupBy("component_id").agg(first.alias("row")).select("row"), "kept-documents")
+    return numbered.join(kept, "row").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

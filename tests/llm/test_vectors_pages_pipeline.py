@@ -65,3 +65,12 @@ def test_pipeline_stages_keep_clean_documents(spark):
         assert kept.columns == docs.columns
         assert 0.5 * docs.count() < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, folder).agg(F.countDistinct("doc_id")).first()[0] > 0.5 * docs.count()
+
+
+def test_one_of_near_copies_stays_with_or_without_ids(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"{c}{i * i % 97}" for i in range(40)) for c in "abc"]
+    rows = [(None, texts[0]), (None, texts[0]), (7, texts[1]), (None, texts[1]), (5, texts[1]), (None, texts[2])]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(None, texts[0]), (5, texts[1]), (None, texts[2])]
