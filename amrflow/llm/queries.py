@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amrflow.llm import decontamination, language_model, neighbours, packing, pii, repeats, simhash, token_counts, toxicity, warc
+from amrflow.llm import (
+    byte_pairs, decontamination, filter_audit, language_model, manifest, neighbours, packing, pii, repeats, simhash,
+    token_counts, toxicity, warc,
+)
 from amrflow.session import fresh_dir
 from amrflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 SURROGATE_KEY = "corpus-release-1"  # keys the surrogates of these queries; keep a real one out of the code
 
 
@@ -88,3 +92,37 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a tenth of the ids is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return language_model.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's token ids, and the checksum of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    coded = byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the dataset's manifest, and whether it still verifies.
+
+    A fifth of the documents is checked with its text in lower case, which must
+    not verify if that changed anything.
+    """
+    docs = read_table(spark, folder, "documents")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    shown = manifest.row_digest(["doc_id", "source", "lang", "n_chars", F.translate("text", letters, letters.lower())])
+    leaves = docs.select("doc_id", "source", manifest.row_digest(["doc_id", "source", "lang", "n_chars", "text"]).alias("leaf"),
+                         F.when(altered, shown).alias("shown"))
+    proved = manifest.build_manifest(leaves, "source", "doc_id", "leaf")
+    folded = manifest.folded_root(F.coalesce("shown", "leaf"), "path")
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest("path").alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in all orders."""
+    return filter_audit.audit_filters(filter_audit.failed_filters(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
