@@ -13,6 +13,7 @@ import base64
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -107,33 +108,39 @@ class _Words:
         # A space before white space or the end: only then may a cut before a space fall inside a word.
         self.blank_run = regex.compile(r" (?:\p{White_Space}|\Z)").search
 
-    def chunks(self, text: str) -> list[str]:
-        """Parts of ``text`` that can be cut into words alone; most texts repeat most of them."""
+    def chunks(self, text: str) -> tuple[list[str], list[str]]:
+        """Parts of ``text`` that can be cut into words alone: those as they are, then those that follow a space.
+
+        Most texts repeat most of their parts.
+        """
         if self.blank_run(text):
-            return self.find(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + part for part in rest)]
+            return self.find(text), []
+        parts = text.split(" ")
+        return parts[:1], parts[1:]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n``: every distinct word of the one column of ``texts`` with its number of occurrences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = _Words(), Counter()
+        words, counts, spaced = _Words(), Counter(), Counter()
 
         def counted() -> pa.RecordBatch:
             found: Counter[str] = Counter()
-            for chunk, n in counts.items():
-                for word in words.find(chunk):
-                    found[word] += n
-            counts.clear()
+            for before, chunks in (("", counts), (" ", spaced)):
+                for chunk, n in chunks.items():
+                    for word in words.find(before + chunk):
+                        found[word] += n
+                chunks.clear()
             return pa.RecordBatch.from_arrays(
                 [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(words.chunks(text.as_py() or ""))
-                if len(counts) > COUNTED:
+                plain, after_space = words.chunks(text.as_py() or "")
+                counts.update(plain)
+                spaced.update(after_space)
+                if len(counts) + len(spaced) > COUNTED:
                     yield counted()
         yield counted()
 
@@ -166,6 +173,7 @@ class _Encoder:
     def __init__(self, known: dict[str, bytes], path: str):
         self.known, self.path, self.ranks, self.words = known, path, None, _Words()
         self.parts = bpe.Remembering(self._part)
+        self.spaced = bpe.Remembering(lambda chunk: self._part(" " + chunk))
 
     def _part(self, chunk: str) -> bytes | list:
         """Ids of a chunk as 4 bytes each, or a list of such ids and unknown words."""
@@ -182,7 +190,8 @@ class _Encoder:
     def encode(self, text: str) -> tuple[list[bytes], list[int], list[str]]:
         """Runs of ids, the number of the unknown word after each run but the last, and these words."""
         runs, order, unknown, run = [], [], {}, []
-        for part in map(self.parts.__getitem__, self.words.chunks(text)):
+        plain, spaced = self.words.chunks(text)
+        for part in chain(map(self.parts.__getitem__, plain), map(self.spaced.__getitem__, spaced)):
             if type(part) is bytes:
                 run.append(part)
                 continue
@@ -238,6 +247,7 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
                     _lists(unknown, pa.array([w for row in unknown for w in row], pa.string())),
                 ], ["k", "runs", "then", "words"])
             encoder.parts.trim()
+            encoder.spaced.trim()
 
     kind = docs.schema[key].dataType.simpleString()
     coded = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).mapInArrow(
@@ -257,10 +267,16 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with the column ``decoded``: the bytes that its ``ids`` stand for, piece by piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = {i: piece for piece, i in read_ranks(ranks_path).items()}.__getitem__
+        ranks = read_ranks(ranks_path)
+        pieces = pa.array(sorted(ranks, key=ranks.get), pa.binary())
         for batch in batches:
-            texts = [b"".join(map(pieces, ids.values.to_pylist())) for ids in batch.column("ids")]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            ids = batch.column("ids")
+            joined = pieces.take(ids.flatten())  # its bytes lie one after another, so a text only needs its bounds
+            bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+            _, ends, letters = joined.buffers()
+            ends = np.frombuffer(ends, "<i4", len(joined) + 1) if len(joined) else np.zeros(1, "<i4")
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[bounds].copy()), letters])
+            yield batch.append_column("decoded", texts)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema]
     return encoded.mapInArrow(run, ", ".join([*fields, "decoded binary"]))
