@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from amrflow.ml import many as M
 from amrflow.ml import search as S
 from amrflow.ml import selection as SEL
 from amrflow.ml import treeshap as TS
@@ -25,7 +26,9 @@ from amrflow.operators import attribution as A
 from amrflow.operators import cohort as C
 from amrflow.operators import splits as SP
 from amrflow.operators.features import training_rows
-from amrflow.operators.metrics import all_metrics, rank_scoreboard, truncated_average_rank
+from amrflow.operators.metrics import (
+    all_metrics, confusion, rank_scoreboard, roc_auc, truncated_average_rank,
+)
 from amrflow.operators.splits import drugs_with_min_rows, stratified_holdout
 from amrflow.plans.modeling import drug_dataset, gene_inputs, usable_samples
 from amrflow.session import fresh_dir
@@ -165,11 +168,18 @@ DEFAULT_SELECTION = ("chi2", 100)
 
 
 def selector_for(drug: str, genes: list[str]):
-    method, k = SEARCH_SELECTION.get(drug, DEFAULT_SELECTION)
-    k = min(k, len(genes))
-    if method == "chi2":
-        return lambda train, n, sw: SEL.chi2_top_k(train, k, genes)
-    return lambda train, n, sw: SEL.recursive_elimination(train, k, n, sw)[0]
+    return selector(SEARCH_SELECTION.get(drug, DEFAULT_SELECTION), genes)
+
+
+def selector(selection: tuple, genes: list[str]):
+    """The distributed learner of a selection: chi-square or elimination to a size, or forest importance."""
+    method, size = selection
+    k = min(size, len(genes))
+    return {
+        "all": lambda train, n, sw: list(range(len(genes))),
+        "chi2": lambda train, n, sw: SEL.chi2_top_k(train, k, genes),
+        "rfe": lambda train, n, sw: SEL.recursive_elimination(train, k, n, sw)[0],
+    }.get(method, lambda train, n, sw: SEL.importance_threshold(train, method, size)[0])
 
 
 def search_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -179,17 +189,29 @@ def search_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def run_search(spark: SparkSession, frames: list[DrugData], candidates: DataFrame,
                parallelism: int = 8) -> DataFrame:
-    """All candidates of every family, 5-fold CV per drug: the full results table."""
+    """All candidates of every family, 5-fold CV per drug: the full results table.
+
+    Small data train in shared passes, larger ones by one distributed fit after another.
+    """
     specs = S.candidate_specs(candidates)
-    parts = []
-    for data in frames:
-        plans = S.fold_plans(data, selector_for(data.drug, data.genes))
-        for family in sorted(specs):
-            results = S.cross_validate(specs[family], plans, parallelism)
-            parts.append(S.summarize(spark, results, {"drug": data.drug, "model": family}))
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
+    tables = M.matrices(frames)
+    if tables is None:
+        parts = []
+        for data in frames:
+            plans = S.fold_plans(data, selector_for(data.drug, data.genes))
+            for family in sorted(specs):
+                results = S.cross_validate(specs[family], plans, parallelism)
+                parts.append(S.summarize(spark, results, {"drug": data.drug, "model": family}))
+        table = _union(parts)
+    else:
+        fits = [M.Fit(drug, f"{family} {i}", int(fold), spec, SEARCH_SELECTION.get(drug, DEFAULT_SELECTION))
+                for drug, m in tables.items() for fold in set(m.fold) - {M.TEST}
+                for family in specs for i, spec in enumerate(specs[family])]
+        name = F.split("setting", " ")
+        aucs = roc_auc(M.held_out_predictions(spark, tables, fits), ["drug", "setting", "fold"])
+        table = aucs.groupBy("drug", name[0].alias("model"), name[1].cast("int").alias("candidate")).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("fold", "auc"))), lambda r: r["auc"]).alias("fold_auc"),
+            F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
     params = candidates.groupBy("model", "candidate").agg(
         F.map_from_entries(F.collect_list(F.struct("param", "value"))).alias("params")
     )
@@ -236,25 +258,41 @@ BASELINE_MODELS = [
     ("random_forest", ModelSpec("rf", {"n_estimators": 500, "class_weight": "balanced"})),
     ("gradient_boosting", ModelSpec("gbt", {"n_estimators": 200, "max_depth": 3, "learning_rate": 0.1,
                                             "class_weight": "none"})),
-    ("svm_rbf_approx", ModelSpec("svm", SVM_DEFAULT)),
+    ("svm_rbf", ModelSpec("svm", SVM_DEFAULT)),
 ]
+LOO_MODELS = [*BASELINE_MODELS[:3], ("svm", ModelSpec("svm", SVM_DEFAULT))]
 METRIC_NAMES = ["auc", "f1", "recall", "precision", "accuracy", "mcc"]
 
 
-def _study(spark: SparkSession, frames: list[DrugData], settings: list[tuple[str, ModelSpec, object]],
+def _study(spark: SparkSession, frames: list[DrugData], settings: list[tuple[str, ModelSpec, tuple]],
            parallelism: int = 8) -> DataFrame:
-    """CV metrics (mean, population std) of each setting per drug, ranked by mean AUC.
+    """CV metrics (mean, population std) of each (name, model, selection) per drug, ranked by mean AUC."""
+    tables = M.matrices(frames)
+    if tables is None:
+        df = _distributed_study(spark, frames, settings, parallelism)
+    else:
+        fits = [M.Fit(drug, name, int(fold), spec, selection) for drug, m in tables.items()
+                for fold in set(m.fold) - {M.TEST} for name, spec, selection in settings]
+        df = all_metrics(M.held_out_predictions(spark, tables, fits), ["drug", "setting", "fold"])
+    out = df.groupBy("drug", "setting").agg(
+        *[F.avg(m).alias(f"{m}_mean") for m in METRIC_NAMES],
+        *[F.stddev_pop(m).alias(f"{m}_std") for m in METRIC_NAMES])
+    return out.withColumn("rank", truncated_average_rank(F.col("auc_mean"), ["drug"]))
+
+
+def _distributed_study(spark: SparkSession, frames: list[DrugData], settings: list[tuple[str, ModelSpec, tuple]],
+                       parallelism: int) -> DataFrame:
+    """Metrics of every setting and fold from distributed fits.
 
     A drug's folds are cut once and shared by its settings.  All fold
     selectors are fitted concurrently; then every (drug, setting, fold) fit
     goes through one shared pool of concurrent jobs.
     """
-    folds = {data.drug: S.fold_plans(data, lambda train, n, sw, d=data: list(range(len(d.genes))))
-             for data in frames}
+    folds = {data.drug: S.fold_plans(data, selector(M.ALL_GENES, data.genes)) for data in frames}
 
     def select(job: tuple) -> tuple:
-        data, name, spec, selector, plan = job
-        indices = selector(data)(plan.train, plan.n_rows, plan.sum_weights) if selector else plan.indices
+        data, name, spec, selection, plan = job
+        indices = selector(selection, data.genes)(plan.train, plan.n_rows, plan.sum_weights)
         return (data.drug, name), spec, replace(plan, indices=indices)
 
     jobs = _concurrently(select, [(data, *setting, plan) for data in frames for setting in settings
@@ -263,40 +301,26 @@ def _study(spark: SparkSession, frames: list[DrugData], settings: list[tuple[str
     for plans in folds.values():
         for plan in plans:
             plan.train.unpersist()
-    df = spark.createDataFrame(
+    return spark.createDataFrame(
         rows, f"drug string, setting string, fold int, {', '.join(f'{m} double' for m in METRIC_NAMES)}")
-    out = df.groupBy("drug", "setting").agg(
-        *[F.avg(m).alias(f"{m}_mean") for m in METRIC_NAMES],
-        *[F.stddev_pop(m).alias(f"{m}_std") for m in METRIC_NAMES])
-    return out.withColumn("rank", truncated_average_rank(F.col("auc_mean"), ["drug"]))
 
 
 def baseline_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Four classifier families per drug by 5-fold CV metrics, ranked by mean AUC."""
-    return _study(spark, model_frames(spark, root), [(n, s, None) for n, s in BASELINE_MODELS])
-
-
-def _selection_settings():
-    def chi2(k):
-        return lambda d: (lambda tr, n, sw: SEL.chi2_top_k(tr, min(k, len(d.genes)), d.genes))
-
-    def embedded(rule):
-        return lambda d: (lambda tr, n, sw: SEL.importance_threshold(tr, rule)[0])
+    return _study(spark, model_frames(spark, root), [(n, s, M.ALL_GENES) for n, s in BASELINE_MODELS])
 
-    def rfe(k):
-        return lambda d: (lambda tr, n, sw: SEL.recursive_elimination(tr, min(k, len(d.genes)), n, sw)[0])
 
-    gbt = ModelSpec("gbt", dict(GBT_VARIANTS[0][1], class_weight="none"))
-    return [
-        ("none", gbt, None), ("chi2_50", gbt, chi2(50)), ("chi2_100", gbt, chi2(100)), ("chi2_150", gbt, chi2(150)),
-        ("embedded_mean", gbt, embedded("mean")), ("embedded_median", gbt, embedded("median")),
-        ("rfe_50", gbt, rfe(50)), ("rfe_100", gbt, rfe(100)),
-    ]
+# Selections compared by the study; a forest of 500 trees gives the importances.
+STUDIED_SELECTIONS = {
+    "none": M.ALL_GENES, "chi2_50": ("chi2", 50), "chi2_100": ("chi2", 100), "chi2_150": ("chi2", 150),
+    "embedded_mean": ("mean", 500), "embedded_median": ("median", 500), "rfe_50": ("rfe", 50), "rfe_100": ("rfe", 100),
+}
 
 
 def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees per drug under eight selection settings, ranked by mean CV AUC."""
-    return _study(spark, model_frames(spark, root), _selection_settings())
+    boosted = ModelSpec("gbt", dict(GBT_VARIANTS[0][1], class_weight="none"))
+    return _study(spark, model_frames(spark, root), [(n, boosted, rule) for n, rule in STUDIED_SELECTIONS.items()])
 
 
 def complexity_study(spark: SparkSession, root: str) -> DataFrame:
@@ -304,10 +328,31 @@ def complexity_study(spark: SparkSession, root: str) -> DataFrame:
     frames = model_frames(spark, root)
     sizes = {d.drug: d.train.count() for d in frames}
     smallest = [d for d in frames if d.drug == min(sizes, key=lambda k: (sizes[k], k))]
-    settings = [(n, ModelSpec("gbt", dict(p, class_weight="none")), None) for n, p in GBT_VARIANTS]
+    settings = [(n, ModelSpec("gbt", dict(p, class_weight="none")), M.ALL_GENES) for n, p in GBT_VARIANTS]
     return _study(spark, smallest, settings)
 
 
+def loo_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Leave-one-out check of four classifier families per drug.
+
+    Every training row is scored by a model fitted on all the others; the
+    pooled predictions give one row of counts and metrics per drug and model.
+    Drugs with fewer than two rows of either label give none.
+    """
+    tables = M.matrices(model_frames(spark, root))
+    if tables is None:
+        raise ValueError("too many rows to leave out one at a time; use folds")
+    alone = {d: replace(m, fold=np.where(m.fold == M.TEST, M.TEST, np.arange(len(m.fold)))) for d, m in tables.items()}
+    fits = [M.Fit(drug, name, int(row), spec) for drug, m in alone.items()
+            if min(np.bincount(m.y[m.fold != M.TEST], minlength=2)) > 1
+            for row in m.fold[m.fold != M.TEST] for name, spec in LOO_MODELS]
+    keys = ["drug", "model"]
+    preds = M.held_out_predictions(spark, alone, fits).withColumnRenamed("setting", "model")
+    counts = confusion(preds, keys).withColumn("n_pos", F.col("fn") + F.col("tp"))
+    return counts.join(all_metrics(preds, keys), keys).select(
+        *keys, "n_rows", "n_pos", "tn", "fp", "fn", "tp", "auc", "f1", "recall", "precision", "accuracy", "mcc")
+
+
 # ---- tree attributions ----------------------------------------------------------------------
 
 # The forest explained by the tree attribution query: balanced, fully grown, 100 trees.
@@ -419,6 +464,24 @@ def tune_and_test(spark: SparkSession, frames: list[DrugData], candidates: DataF
     paths["best"] = f"{out_dir}/best"
     best.write.mode("errorifexists").parquet(paths["best"])
     chosen = {(r.drug, r.model): r for r in spark.read.parquet(paths["best"]).collect()}
+    tables = M.matrices(frames)
+    if tables is None:
+        preds = _distributed_test_predictions(frames, chosen)
+    else:
+        preds = M.held_out_predictions(spark, tables, [
+            M.Fit(drug, family, M.TEST, spec_of(row), SEARCH_SELECTION.get(drug, DEFAULT_SELECTION))
+            for (drug, family), row in chosen.items()]).select(
+            "drug", F.col("setting").alias("model"), F.lit("test").alias("split"), "sample_id", "y", "score", "pred")
+    paths["test_predictions"] = f"{out_dir}/test_predictions"
+    preds.write.mode("errorifexists").parquet(paths["test_predictions"])
+    cv_auc = spark.read.parquet(paths["best"]).select("drug", "model", F.col("mean_auc").alias("cv_auc"))
+    board = rank_scoreboard(cv_auc, spark.read.parquet(paths["test_predictions"]))
+    paths["scoreboard"] = f"{out_dir}/scoreboard"
+    board.write.mode("errorifexists").parquet(paths["scoreboard"])
+    return paths
+
+
+def _distributed_test_predictions(frames: list[DrugData], chosen: dict) -> DataFrame:
     parts = []
     for data in frames:
         n, sw = _fit_stats(data.train)
@@ -431,13 +494,7 @@ def tune_and_test(spark: SparkSession, frames: list[DrugData], candidates: DataF
             parts.append(predict(model, data.test).select(
                 F.lit(data.drug).alias("drug"), F.lit(family).alias("model"), F.lit("test").alias("split"),
                 "sample_id", "y", "score", "pred"))
-    paths["test_predictions"] = f"{out_dir}/test_predictions"
-    _union(parts).write.mode("errorifexists").parquet(paths["test_predictions"])
-    cv_auc = spark.read.parquet(paths["best"]).select("drug", "model", F.col("mean_auc").alias("cv_auc"))
-    board = rank_scoreboard(cv_auc, spark.read.parquet(paths["test_predictions"]))
-    paths["scoreboard"] = f"{out_dir}/scoreboard"
-    board.write.mode("errorifexists").parquet(paths["scoreboard"])
-    return paths
+    return _union(parts)
 
 
 def tune_and_test_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

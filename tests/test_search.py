@@ -10,7 +10,6 @@ from amrflow.ml import plans as P
 from amrflow.ml import search as S
 from amrflow.ml.data import DrugData
 from amrflow.ml.learners import ModelSpec
-from amrflow.ml.selection import chi2_top_k
 
 
 def test_fits_of_different_folds_run_at_once(spark, monkeypatch):
@@ -29,7 +28,7 @@ def test_study_reports_mean_and_spread_of_every_metric(spark):
     data = DrugData("drug", train, None, ["telling", "idle", "constant"])
     linear = ModelSpec("lr", {"C": 1.0, "penalty": "l2"})
     result = P._study(spark, [data], [
-        ("all", linear, None), ("best", linear, lambda d: lambda tr, n, sw: chi2_top_k(tr, 1, d.genes))]).collect()
+        ("all", linear, ("all", 0)), ("best", linear, ("chi2", 1))]).collect()
     assert {r.setting for r in result} == {"all", "best"}
     for r in result:
         assert r["rank"] == 1
