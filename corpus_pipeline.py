@@ -6,7 +6,7 @@ return documents with the same columns; the last returns packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amrflow.llm.decontamination import contained_items
@@ -19,31 +19,55 @@ from amrflow.llm.toxicity import score_toxicity
 from amrflow.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``used`` under names that no operator adds, and the columns to select at the end."""
+    names = {c: c if c in used else f"column {i} of the documents" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(f"`{new}`").alias(c) for c, new in names.items()]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity models, learnt from the labelled ones, don't reject."""
-    return score_toxicity(docs, read_table(spark, folder, "labels")).where("predicted = 0").select(docs.columns)
+    """Documents that the toxicity models, learnt from the labelled ones, don't reject.
+
+    Null and empty texts stay; repeated rows are judged alike.
+    """
+    docs, columns = _set_aside(docs, "doc_id", "text")
+    return score_toxicity(docs, read_table(spark, folder, "labels")).where("predicted = 0").select(columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id of each group of near copies, or one without an id if none has any."""
+    """The document of smallest id of each group of near copies, or one without an id if none has any.
+
+    Empty and null texts are copies of each other; of repeated rows one stays.
+    """
+    docs, columns = _set_aside(docs, "doc_id", "text")
     numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(numbered, key="row").join(numbered.select("row", "doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
     kept = stored(groups.groupBy("component_id").agg(first.alias("row")).select("row"), "kept-documents")
-    return numbered.join(kept, "row").select(docs.columns)
+    # The rows kept grow with the corpus, so they are never sent to every task.
+    return numbered.join(kept.hint("merge"), "row").select(columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = contained_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that contain no benchmark item.
+
+    Documents without an id are told apart by their text; null and empty texts stay.
+    """
+    key = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.sha2("text", 256))
+    named = docs.select(key.alias("key"), "text")
+    leaks = contained_items(named, read_table(spark, folder, "benchmark"), key="key").select("key").distinct()
+    docs, columns = _set_aside(docs, "doc_id", "text")
+    return docs.join(stored(leaks, "leaks"), key == F.col("key"), "left_anti").select(columns)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with surrogates in place of personal data and secrets."""
+    """All documents, with surrogates in place of personal data and secrets; ``n_chars``, if any, follows the text."""
+    docs, columns = _set_aside(docs, "text", "n_chars")
     changed = replace_personal_data(docs, SURROGATE_KEY)
-    return changed.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.length("text").cast("long")).otherwise(
-        F.col("n_chars"))).select(docs.columns)
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.when(
+            F.col("n_replaced") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return changed.select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
