@@ -74,3 +74,32 @@ def test_one_of_near_copies_stays_with_or_without_ids(spark):
     rows = [(None, texts[0]), (None, texts[0]), (7, texts[1]), (None, texts[1]), (5, texts[1]), (None, texts[2])]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(None, texts[0]), (5, texts[1]), (None, texts[2])]
+
+
+def test_stages_leave_other_columns_alone_and_find_leaks_without_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    item = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 0, 0), (2, 0, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(1, "a plain text"), (2, "mail made.up@example.org now"), (None, item), (None, "another text"), (3, None), (4, "x " + item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "doc_id", "text", "42.0 score", "7 predicted", "'r' row", "9 n_replaced", "'k' key")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        kept[name] = found.collect()
+        assert all(tuple(r)[2:] == (42, 7, "r", 9, "k") for r in kept[name])
+    assert {(r.doc_id, r.text) for r in kept["benchmark leaks"]} == set(rows[:2] + rows[3:5])
+    assert len(kept["toxicity"]) == len(kept["personal data"]) == len(rows)
+
+
+def test_stages_take_no_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    for name, columns in {"benchmark": "item_id long, text string", "labels": "doc_id long, quality int, toxic int"}.items():
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0
