@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from amrflow.llm import bpe
 from amrflow.llm.token_counts import count_merged
 
-FREQUENT = 1 << 20  # words handed to every task; the most frequent of the corpus
+FREQUENT = 1 << 19  # words handed to every task; the most frequent of the corpus
 LONGEST = 100  # longer words (in bytes) are merged with a heap, as folding takes time with the square of the length
 BUCKETS = 1 << 16
 COUNTED = 500_000  # distinct words that a task counts before it passes them on
