@@ -55,9 +55,3 @@ def position_within(df: DataFrame, group_cols: list[str], order_cols: list, name
     return joined.withColumn(
         name, (F.col("_local") - F.col("_first") + F.col("_before")).cast("bigint")
     ).drop("_pid", "_mid", "_local", "_first", "_cnt", "_before")
-
-
-def dense_index(values: DataFrame, column: str, name: str) -> DataFrame:
-    """Distinct values of ``column`` with their 0-based rank in byte order."""
-    distinct = values.select(column).distinct()
-    return position_within(distinct, [], [column], name=name)

@@ -24,7 +24,7 @@ def presence_stream(hits_stream: DataFrame, listing: DataFrame) -> DataFrame:
     rows = hits_stream.select("file_name", clean_token("element_symbol").alias("gene")).filter(
         F.col("gene").isNotNull()
     )
-    return rows.join(F.broadcast(usable), "file_name").select("sample_id", "gene").dropDuplicates(["sample_id", "gene"])
+    return rows.join(usable, "file_name").select("sample_id", "gene").dropDuplicates(["sample_id", "gene"])
 
 
 def ingest_hits(spark: SparkSession, hits_path: str, listing: DataFrame, out_path: str,
