@@ -1,8 +1,10 @@
 """Personal data and secrets replaced by surrogates of the same kind.
 
-Detected entities are e-mail and IP addresses, phone and payment card numbers,
-access keys, passwords and tokens, and names that follow a form of address,
-with every other mention of their parts in the same text.
+Detected entities are e-mail and IP addresses, phone, payment card, bank account
+and US social security numbers, access keys, passwords and tokens, and names that
+follow a form of address, with every other mention of their parts in the same text.
+Ordinary numbers stay: a card number needs a usual grouping, an issuer's prefix and
+a valid check digit, a phone number a plus, brackets, a label or the American form.
 Every different entity gets one keyed surrogate for the whole corpus, whatever
 way it is written, and no two entities share one; so texts still tell who is
 the same and who is not.  Surrogates keep the kind and format: card numbers
@@ -40,26 +42,39 @@ SYLLABLES = {
 }
 
 _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
-_LABEL = r"password=|passwd=|secret=|token=|api_key=|token = \"|secret = \"|password = \"|api_key = \""  # what precedes a secret
+_LABEL = r"(?i:password|passwd|secret|token|api[ _-]?key)[\"']?"
+# What precedes a secret: a quote or an equals sign, or else anything that separates it from its label.
+_OPENED = rf"{_LABEL}(?:=| {{0,3}}[=:] {{0,3}}[\"'])"
+_LABELLED = rf"{_LABEL} {{0,3}}[=:] ?"
 # The first that matches at a place counts; a secret may look like one of the others in part.
 PATTERNS = {
-    "secret": rf"(?<=[=\"])(?<={_LABEL})(?=[^\s\"']{{5}}[.,;:!?)]*+[^\s\"'.,;:!?)])(?:[.,;:!?)]*+[^\s\"'.,;:!?)]++)++",
+    # without a quote or a close equals sign a secret needs a digit, as other words may follow such a label
+    "secret": rf"(?<=[=:\"' ])(?:(?<=[=\"'])(?<={_OPENED})|(?<=[=:]|[=:] )(?<={_LABELLED})(?=[^\s\"'\d]*+\d))"
+              r"(?=[^\s\"']{5}[.,;:!?)]*+[^\s\"'.,;:!?)])(?:[.,;:!?)]*+[^\s\"'.,;:!?)]++)++",
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?=\d)(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
+    # global, private and link-local addresses, with all eight groups or a gap
+    "ip6": r"(?=[23fF])(?<![\w:.])(?:[23]\p{XDigit}{3}|[fF][c-eC-E]\p{XDigit}{2})(?=[\p{XDigit}:]*::|(?::\p{XDigit}{1,4}){7}(?![\w:]))"
+           r"(?::\p{XDigit}{0,4}){1,7}(?<!(?<!:):)(?![\w:])",
+    "ssn": r"(?=\d)(?<![\w+.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
+    "iban": r"(?=[A-Z]{2}\d\d)(?<!\w)[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?(?!\w)",
     # a run of numbers, in which ``CARDS`` are looked for
     "card": r"(?=\d)(?<![\w+.-])(?=\d++(?!\w|\.\d))\d(?:\d|[ -](?=\d++(?!\w|\.\d))\d){12,}+",
-    "phone": r"(?=[\d+(])(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)"
-             r"|(?=\+)(?<![\w+.-])\+\d(?:(?:[ .-]|\)[ .-]?|[ .-]?\()?\d){7,14}(?![\w]|[.-]\d)",
+    "phone": r"(?=[\d+(])(?<![\w+.-])(?:(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?|\+\d{1,3}[ .-]?\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
+             r"|[2-9]\d\d(?<gap>[ .-])[2-9]\d\d\k<gap>\d{4})(?![\w]|[.-]\d)"
+             r"|(?=\+)(?<![\w+.-])\+\d(?:(?:[ .-]|\)[ .-]?|[ .-]?\()?\d){7,14}(?![\w]|[.-]\d)"
+             r"|(?=[\d(])(?<=[ .:])(?<=(?i:phone|tel|mobile|fax|call)[.:]{0,2} {0,2})(?!(?:19|20)\d\d[ .-]\d)"
+             r"\(?\d(?:\)?[ .-]?\d){7,14}(?![\w]|[.-]\d)",
     "access_key": r"(?=A[KS]IA)(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
 }
 _TITLE = "|".join(t for k in TITLES for t in TITLES[k])
 # A form of address with a family name, or a given name and a family name.
 NAMED = rf"(?=\p{{L}})(?<!\w)(?:{_TITLE})\.? {_NAME}(?: {_NAME})?"
-# How the digits of payment cards are grouped: as usual, or else in any way.
-CARDS = [[r"\d{13,19}", r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])\d{6}\2\d{4,5}"],
-         [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]]
+# Payment cards by their issuers' prefixes, with their digits in the usual groups or in one.
+CARDS = [r"(?=4|5|2[2-7]|35|6)\d{4}([ -]?)\d{4}\2\d{4}\2\d{4}", r"3[47]\d\d([ -]?)\d{6}\2\d{5}", r"3[0689]\d\d([ -]?)\d{6}\2\d{4}",
+         r"4\d{12}(?:\d{6})?", r"6\d{16,18}"]
 # What a text with entities always has; most texts don't, and need no closer look.
-HINT = rf"[\d@]|A[KS]IA|(?:password|passwd|secret|token|api_key) ?=|(?:{_TITLE})\.? \p{{Lu}}"
+HINT = rf"[\d@]|::|A[KS]IA|{_LABEL} {{0,3}}[=:]|(?:{_TITLE})\.? \p{{Lu}}"
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -74,11 +89,25 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(d, F.lit(0), lambda a, b: a + b)
 
 
+def _mod97(account: Column) -> Column:
+    """Remainder by 97 of letters and digits, where A counts as 10 and Z as 35; 1 for a valid account number."""
+    values = F.transform(F.split(account, "(?<=.)(?=.)"), lambda c: F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), c) - 1)
+    return F.aggregate(values, F.lit(0), lambda a, v: (a * F.when(v > 9, 100).otherwise(10) + v) % 97)
+
+
+def _valid_account(entity: Column) -> Column:
+    account = F.replace(entity, F.lit(" "), F.lit(""))
+    return _mod97(F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4))) == 1
+
+
 def kind_of(entity: Column) -> Column:
     """What a detected entity is: a name in ``PATTERNS``, or "name"."""
     digits = _digits(entity)
     return (F.when(entity.contains("@") & entity.rlike(r"^[\w.+-]+@[A-Za-z0-9.-]+$"), "email")
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
+            .when(entity.rlike(r"^\p{XDigit}{4}:[\p{XDigit}:]+$"), "ip6")
+            .when(entity.rlike(r"^\d{3}-\d\d-\d{4}$"), "ssn")
+            .when(entity.rlike(rf"^{PATTERNS['iban']}$") & _valid_account(entity), "iban")
             .when(entity.rlike(r"^\d[\d -]{11,}\d$") & F.length(digits).between(13, 19) & (_luhn(digits) % 10 == 0), "card")
             .when(entity.rlike(r"^[+(\d][\d ().-]+\d$") & F.length(digits).between(8, 15), "phone")
             .when(entity.rlike(r"^A[KS]IA[A-Z0-9]{16}$"), "access_key")
@@ -100,10 +129,15 @@ def _cut_rest(pieces: Column, cut: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.array(p)).otherwise(cut(p))))
 
 
-def _valid_cards(text: Column, groupings: list[str]) -> Column:
-    """Pattern of the valid card numbers in a run of numbers, which may overlap."""
-    starting = F.concat(*(F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({g})(?!\d))"), F.lit(1)) for g in groupings))
-    valid = F.filter(starting, lambda c: _luhn(_digits(c)) % 10 == 0)
+def _valid_cards(text: Column) -> Column:
+    """Pattern of the valid card numbers in a run of numbers; evenly spaced numbers are none."""
+    starting = F.concat(*(F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({g})(?!\d))"), F.lit(1)) for g in CARDS))
+
+    def even(card: Column) -> Column:
+        part = F.transform(F.split(card, "[ -]"), lambda g: g.try_cast("long"))
+        return (F.size(part) == 4) & (part[1] - part[0] == part[2] - part[1]) & (part[2] - part[1] == part[3] - part[2])
+
+    valid = F.filter(starting, lambda c: (_luhn(_digits(c)) % 10 == 0) & ~F.coalesce(even(c), F.lit(False)))
     return F.when(F.size(valid) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(valid, "|"), F.lit(r")(?!\d)"))).otherwise("(?!)")
 
 
@@ -115,18 +149,20 @@ def _name_words(named: Column) -> Column:
 def _pieces(text: Column, named: Column) -> Column:
     """``text`` in pieces, of which every second one is an entity or empty; ``named`` has its matches of ``NAMED``."""
     def numbers(run: Column) -> Column:
-        cut = F.array(run)
-        for groupings in CARDS:
-            cut = _cut_rest(cut, lambda p, g=groupings: _cut(p, _valid_cards(p, g)))
-        return _cut_rest(cut, lambda p: _cut(p, F.lit(PATTERNS["phone"])))
+        return _cut_rest(_cut(run, _valid_cards(run)), lambda p: _cut(p, F.lit(f"{PATTERNS['ssn']}|{PATTERNS['phone']}")))
+
+    def checked(p: Column, before: Column) -> Column:
+        secret = before.rlike(rf"(?:{_OPENED}|{_LABELLED})$") & ~p.contains(" ")
+        return (F.when(p.rlike(rf"^{PATTERNS['card']}$") & ~secret, F.concat(none, numbers(p), none))
+                .when(p.rlike(rf"^{PATTERNS['iban']}$") & ~secret & ~_valid_account(p), F.concat(none, F.array(p), none))
+                .otherwise(F.array(p)))
 
     none = F.array(F.lit(""))
     # longer names come before those they start with
     names = F.array_join(F.sort_array(F.array_distinct(F.flatten(F.transform(named, _name_words))), False), "|")
     mention = F.concat(F.lit(r"(?<![\p{L}\d_])(?:"), names, F.lit(r")(?![\p{L}\d_])"))
     pieces = F.transform(F.array(_cut(text, F.lit(ENTITY))), lambda found: F.flatten(F.transform(found, lambda p, i: F.when(
-        (i % 2 == 1) & p.rlike(rf"^{PATTERNS['card']}$") & ~found[i - 1].rlike(rf"(?:{_LABEL})$"),
-        F.concat(none, numbers(p), none)).otherwise(F.array(p)))))[0]
+        i % 2 == 1, checked(p, found[i - 1])).otherwise(F.array(p)))))[0]
     rest = F.transform(F.array(mention), lambda m: _cut_rest(pieces, lambda p: _cut(p, m)))[0]  # works out the pattern once
     return F.when(F.size(named) > 0, rest).otherwise(pieces)
 
@@ -145,6 +181,10 @@ def _surrogate(kind: Column, value: Column, form: Column, seed: Column, turn: in
     national = F.greatest(F.length(value) - 10, F.lit(0))  # digits of the country code, which stays
     octet = [F.conv(F.substring(seed, i, 2), 16, 10) for i in (1, 3, 5)]
     letters = F.upper(F.translate(seed, "0189", "ghjk"))
+    account = F.array_join(F.transform(F.split(F.substr(value, F.lit(5)), "(?<=.)(?=.)"), lambda c, i: F.substr(F.when(
+        c.rlike(r"\d"), digits).otherwise(F.upper(F.translate(seed, "0123456789", "ghjklmnpqr"))), i + 1, F.lit(1))), "")
+    country = F.substring(value, 1, 2)
+    account_check = F.lpad((98 - _mod97(F.concat(account, country, F.lit("00")))).cast("string"), 2, "0")
     name = F.lit(None).cast("string")
     for which, given in GIVEN.items():
         parts = [_pick(SYLLABLES[which[:-2]], seed, n) for n in range(1, 4 + turn % 12)]
@@ -154,6 +194,9 @@ def _surrogate(kind: Column, value: Column, form: Column, seed: Column, turn: in
         name = F.when(form == f"{which}_family", family).when(form == f"{which}_given", first).otherwise(name)
     return (F.when(kind == "email", F.concat(F.lit("user."), F.substring(seed, 1, 12), F.lit("@example.org")))
             .when(kind == "ip", F.concat_ws(".", F.lit("10") if turn < 4 else F.conv(F.substring(seed, 9, 2), 16, 10), *octet))
+            .when(kind == "ip6", F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(seed, i, 4)) for i in range(1, 25, 4))))
+            .when(kind == "ssn", F.concat(F.lit("9"), F.substring(digits, 1, 8)))  # never issued
+            .when(kind == "iban", F.concat(country, account_check, account))
             .when(kind == "card", F.concat(body, check.cast("string")))
             .when(kind == "phone", F.concat(
                 F.substr(value, F.lit(1), national), F.substr(digits, F.lit(1), F.length(value) - national)))
@@ -163,13 +206,13 @@ def _surrogate(kind: Column, value: Column, form: Column, seed: Column, turn: in
 
 
 def _written(surface: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of the entity it replaces: digits take its digits' places."""
+    """The surrogate in the format of the entity it replaces: digits take its digits' places, an account number skips blanks."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
     filled = F.aggregate(F.split(surface, "(?<=.)(?=.)"), start, lambda s, c: F.when(
-        c.rlike(r"\d"), F.struct(F.concat(s["out"], F.substr(surrogate, s["at"], F.lit(1))).alias("out"),
+        c.rlike(r"\d") | ((kind == "iban") & (c != " ")), F.struct(F.concat(s["out"], F.substr(surrogate, s["at"], F.lit(1))).alias("out"),
                                  (s["at"] + 1).alias("at"))
     ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))))["out"]
-    return F.when(kind.isin("card", "phone"), filled).otherwise(surrogate)
+    return F.when(kind.isin("card", "phone", "ssn", "iban"), filled).otherwise(surrogate)
 
 
 def surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -196,12 +239,19 @@ def surrogates(entities: DataFrame, secret: str) -> DataFrame:
             return taken
 
 
+def ordinary_words(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``word`` of each row of ``names`` (``word``, ``n``) that at least ``n`` of ``texts`` (``t``) hold in lower case."""
+    held = texts.select(F.explode(F.array_distinct(F.split("t", r"[^\p{L}'’-]+"))).alias("word"))
+    return held.groupBy("word").agg(F.count(F.lit(1)).alias("held")).join(names, "word").where("held >= n").select("word")
+
+
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced, and ``n_replaced`` added.
 
     ``secret`` keys the surrogates: the same key gives the same surrogates for
     the same corpus.  Null and empty texts and those without entities stay as
-    they are, with 0 replaced.  Repeated rows are treated alike; all other
+    they are, with 0 replaced.  A name that is also an ordinary word of the
+    corpus is replaced only after a form of address.  Repeated rows are treated alike; all other
     columns are kept, whatever their names except ``n_replaced``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -215,8 +265,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
         "no", F.monotonically_increasing_id()).checkpoint()
 
     kind, entity = kind_of(F.col("entity")), F.col("entity")
-    value = (F.when(F.col("kind").isin("card", "phone"), _digits(entity))
-             .when(F.col("kind") == "email", F.lower(entity))
+    value = (F.when(F.col("kind").isin("card", "phone", "ssn"), _digits(entity))
+             .when(F.col("kind") == "iban", F.replace(entity, F.lit(" "), F.lit("")))
+             .when(F.col("kind").isin("email", "ip6"), F.lower(entity))
              .when(F.col("kind") == "name", F.initcap(entity)).otherwise(entity))
     named = held.select("no", F.explode(F.array_distinct(F.filter("pieces", lambda p, i: (i % 2 == 1) & (p != "")))).alias("entity"),
                         "named").withColumn("kind", kind).withColumn("value", value)
@@ -229,13 +280,25 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     named = named.withColumn("form", F.when(F.col("kind") == "name", F.concat(
         script, gender, F.when(given, "_given").otherwise("_family")))).drop("named").checkpoint()
     chosen = surrogates(named.groupBy("kind", "value").agg(F.min("form").alias("form")), secret)
+    names = named.where("kind = 'name'").groupBy(F.lower("value").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    ordinary = ordinary_words(found, names).checkpoint()
+    chosen = chosen.join(ordinary, (F.col("kind") == "name") & (F.lower("value") == F.col("word")), "left")
     written = named.join(chosen, ["kind", "value"]).select(
-        "no", "entity", _written(entity, F.col("kind"), F.col("surrogate")).alias("new"))
+        "no", "entity", F.struct(_written(entity, F.col("kind"), F.col("surrogate")).alias("text"),
+                                 F.col("word").isNotNull().alias("ordinary")).alias("new"))
     by_row = written.groupBy("no").agg(F.map_from_entries(F.collect_set(F.struct("entity", "new"))).alias("new"))
-    merged = held.join(by_row, "no", "left")
-    whole = F.array_join(F.transform("pieces", lambda p, i: F.when(
-        (i % 2 == 1) & (p != ""), F.try_element_at("new", p)).otherwise(p)), "")
-    changed = F.size(F.filter("pieces", lambda p, i: (i % 2 == 1) & (p != "")))
+    pieces, title = F.col("pieces"), rf"(?<!\w)(?:{_TITLE})\.? $"
+
+    def addressed(i: Column) -> Column:  # right after a form of address, or after a given name that is
+        return F.get(pieces, i - 1).rlike(title) | ((F.get(pieces, i - 1) == " ") & F.get(pieces, i - 3).rlike(title))
+
+    def new(p: Column, i: Column) -> Column:
+        own = F.try_element_at("new", p)
+        return F.when((i % 2 == 1) & (p != "") & (~own["ordinary"] | addressed(i)), own["text"])
+
+    merged = held.join(by_row, "no", "left").withColumn("changes", F.transform(pieces, new))
+    whole = F.array_join(F.zip_with("changes", pieces, lambda a, b: F.coalesce(a, b)), "")
+    changed = F.size(F.filter("changes", lambda c: c.isNotNull()))
     replaced = merged.select("row", whole.alias("whole"), changed.alias("n_replaced")).select(
         *(F.col("whole").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in columns), "n_replaced")
     return plain.unionByName(replaced)
