@@ -10,39 +10,27 @@ The queries go to the tasks in blocks of fixed size with their probes.  Each
 task hashes its own vectors, merges the candidates of all tables and ranks
 them by exact inner products, so a bucket of any size stays spread over the
 tasks and only the best few per query and task are shuffled.
+
+How many buckets to visit depends on the data: a sample of the queries is also
+compared with all vectors, and the number grows until they find nearly all of
+their true neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amrflow.llm.stored import stored
 from amrflow.session import fresh_dir
 
-QUERIES = 8192  # per block
+BUCKETS = 800_000  # of each table that a block of queries visits at most
 ROWS = 16_384  # vectors hashed together in a task
-
-
-def perturbations(costs: list[tuple[float, int, int]], n: int) -> Iterator[list[int]]:
-    """Up to ``n`` sets of positions in the ascending ``costs``, cheapest sum first.
-
-    Each cost is ``(square of the distance, projection, step)``; a set never
-    moves one projection both ways.
-    """
-    heap = [(costs[0][0], [0])] if costs else []
-    while heap and n:
-        total, chosen = heappop(heap)
-        last = chosen[-1]
-        if last + 1 < len(costs):
-            heappush(heap, (total - costs[last][0] + costs[last + 1][0], [*chosen[:-1], last + 1]))
-            heappush(heap, (total + costs[last + 1][0], [*chosen, last + 1]))
-        if len({costs[i][1] for i in chosen}) == len(chosen):
-            n -= 1
-            yield chosen
+SAMPLE = 200  # queries whose recall decides how many buckets to visit
 
 
 class Tables:
@@ -56,6 +44,7 @@ class Tables:
         self.directions = draw.standard_normal((size, tables * projections))
         self.offsets = draw.uniform(0, width, tables * projections)
         self.mix = draw.integers(1, 1 << 40, projections) | 1
+        self.moves = np.array(list(product((0, -1, 1), repeat=projections)))  # to all adjacent buckets, and none
 
     def steps(self, x):
         """Projections of the rows of ``x`` in units of the width, by table."""
@@ -67,26 +56,27 @@ class Tables:
         return (np.floor(steps).astype(np.int64) * self.mix).sum(axis=-1)
 
     def probes(self, x, n: int):
-        """For each row and table the codes of ``n`` buckets at most, likeliest first."""
+        """For each row and table the codes of the ``n`` likeliest buckets, likeliest first.
+
+        The cost of a move is the sum of squared distances to the borders that it crosses.
+        """
         import numpy as np
 
         steps = self.steps(x)
         home, part = self.codes(steps), steps - np.floor(steps)
+        down, up = (self.moves < 0).T.astype(float), (self.moves > 0).T.astype(float)
+        change, n = self.moves @ self.mix, min(n, len(self.moves))
         out = []
         for i in range(len(x)):
-            row = []
-            for t in range(self.shape[0]):
-                costs = sorted([(f * f, j, -1) for j, f in enumerate(part[i, t])]
-                               + [((1 - f) ** 2, j, 1) for j, f in enumerate(part[i, t])])
-                moved = [int(home[i, t]) + sum(int(self.mix[costs[p][1]]) * costs[p][2] for p in chosen)
-                         for chosen in perturbations(costs, n - 1)]
-                row.append(np.array([home[i, t], *moved], np.int64))
-            out.append(row)
+            costs = part[i] ** 2 @ down + (1 - part[i]) ** 2 @ up
+            chosen = np.argpartition(costs, n - 1, axis=1)[:, :n]
+            chosen = np.take_along_axis(chosen, np.argsort(np.take_along_axis(costs, chosen, 1), axis=1, kind="stable"), 1)
+            out.append(home[i][:, None] + change[chosen])
         return out
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, projections: int = 8,
-            width: float = 2.0, probes: int = 100, seed: int = 7, key: str = "vec_id",
+            width: float = 2.0, probes: int = 100, recall: float = 0.97, seed: int = 7, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``key`` and ``score`` of the nearest rows found for each query.
 
@@ -96,6 +86,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8,
     non-finite components take no part, nor do rows without a key or of another
     length than most; of rows that repeat a key the best counts.  An empty
     table gives no rows.  ``width`` is in units of the longest vector.
+
+    Each query visits ``probes`` buckets of each table, or as many more as
+    ``SAMPLE`` of the queries need to find a share ``recall`` of their true
+    neighbours.  Queries that find fewer than ``k`` rows are compared with all,
+    so they get every candidate if there are no more.
     """
     spark = vectors.sparkSession
     v = F.col(vector).cast("array<double>")
@@ -105,7 +100,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8,
     norm = F.aggregate("v", F.lit(0.0), lambda a, c: a + c * c)
     common = rows.groupBy(F.size("v").alias("size")).agg(
         F.count(F.lit(1)).alias("n"), F.max(norm).alias("square")).orderBy(F.desc("n"), "size").first()
-    out = fresh_dir(spark, "neighbours")
     kind = vectors.schema[key].dataType.simpleString()
     schema = f"query_id {kind}, k {kind}, score double"
     if common is None:
@@ -113,13 +107,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8,
     size, square = common["size"], common["square"]
     rows = rows.where(F.size("v") == size)
 
-    def search(block: list) -> None:
+    def search(block: list, probes: int | None, out: str) -> None:
+        """Add the best rows for each query of ``block`` to ``out``; without ``probes`` all rows are compared."""
         import numpy as np
 
         index = Tables(size + 1, tables, projections, width * square ** 0.5, seed)
         asked = np.array([r.v for r in block])
-        sent = spark.sparkContext.broadcast(
-            ([r.k for r in block], asked, index.probes(np.hstack([asked, np.zeros((len(asked), 1))]), probes)))
+        wanted = [None] * len(block) if probes is None else index.probes(np.hstack([asked, np.zeros((len(asked), 1))]), probes)
+        sent = spark.sparkContext.broadcast(([r.k for r in block], asked, wanted))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, queries, wanted = sent.value
@@ -134,12 +129,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8,
                     order = np.argsort(codes, axis=0, kind="stable")
                     held = np.take_along_axis(codes, order, axis=0)
                     for i, by_table in enumerate(wanted):
-                        chosen = np.zeros(len(x), bool)
-                        for t, probe in enumerate(by_table):
-                            low = np.searchsorted(held[:, t], probe)
-                            high = np.searchsorted(held[:, t], probe, "right")
-                            for a, b in zip(low[low < high], high[low < high]):
-                                chosen[order[a:b, t]] = True
+                        chosen = np.full(len(x), by_table is None)
+                        for t, probe in enumerate(() if by_table is None else by_table):
+                            low, high = np.searchsorted(held[:, t], probe), np.searchsorted(held[:, t], probe, "right")
+                            edge = np.zeros(len(x) + 1, np.int32)
+                            np.add.at(edge, low, 1)
+                            np.subtract.at(edge, high, 1)
+                            chosen[order[np.cumsum(edge[:-1]) > 0, t]] = True
                         found = np.flatnonzero(chosen)
                         found = found[keys[found] != ids[i]]
                         rough = x[found] @ queries[i]
@@ -157,14 +153,33 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8,
         rows.select("k", "v").mapInArrow(run, schema).write.mode("append").parquet(out)
         sent.unpersist()
 
-    block: list = []
-    for row in rows.where("q").select("k", "v").dropDuplicates(["k"]).toLocalIterator():
-        block.append(row)
-        if len(block) == QUERIES:
-            search(block)
-            block = []
-    search(block) if block else None
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "k")
-    return spark.read.schema(schema).parquet(out).groupBy("query_id", "k").agg(F.max("score").alias("score")).withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("k").alias(key), "score")
+    def found(queries: DataFrame, probes: int | None, name: str) -> DataFrame:
+        out, block, asked = fresh_dir(spark, name), [], 0
+        for row in queries.toLocalIterator():
+            block.append(row)
+            asked += 1
+            if len(block) == max(BUCKETS // (probes or 100), 1):
+                search(block, probes, out)
+                block = []
+        if block:
+            search(block, probes, out)
+        return spark.read.schema(schema).parquet(out) if asked else spark.createDataFrame([], schema)
+
+    def best(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "k")
+        return rows.groupBy("query_id", "k").agg(F.max("score").alias("score")).withColumn(
+            "rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    queries = stored(rows.where("q").select("k", "v").dropDuplicates(["k"]), "queries")
+    sample = stored(queries.orderBy(F.xxhash64("k"), "k").limit(SAMPLE), "sampled-queries")
+    true = best(found(sample, None, "true-neighbours")).select("query_id", "k").collect()
+    while probes < 3 ** projections:
+        held = {(r.query_id, r.k) for r in best(found(sample, probes, "sampled-neighbours")).select("query_id", "k").collect()}
+        if len(held.intersection(map(tuple, true))) >= recall * len(true):
+            break
+        probes *= 2
+
+    near = found(queries, probes, "neighbours")
+    served = near.groupBy("query_id").agg(F.count_distinct("k").alias("n")).where(F.col("n") >= k)
+    short = queries.join(served, queries.k == served.query_id, "left_anti")
+    return best(near.union(found(short, None, "all-neighbours"))).select("query_id", "rank", F.col("k").alias(key), "score")

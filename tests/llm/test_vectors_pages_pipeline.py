@@ -33,6 +33,29 @@ def test_recall_of_nearest_neighbours(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_get_all_candidates_if_there_are_few(spark):
+    # the vectors of 4 and 5 are equal, that of 7 comes twice
+    x = {i: [float(i % 3), 1.0 - i, 0.5 * i * i] for i in range(10)} | {5: [1.0, -3.0, 8.0]}
+    table = spark.createDataFrame([(i, v, 0) for i, v in [*x.items(), (7, x[7])]], "vec_id long, embedding array<double>, score int")
+    got = neighbours.nearest(table, F.col("vec_id") < 3).collect()
+    for q in range(3):
+        want = sorted((-sum(a * b for a, b in zip(x[q], v)), i) for i, v in x.items() if i != q)
+        own = sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])
+        assert [(-r.score, r.vec_id) for r in own] == want
+    assert neighbours.nearest(table, F.lit(False)).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.001", "sf0.01", "sf0.1"])
+def test_recall_on_given_vectors(spark, sf):
+    table = spark.read.parquet(f"{sf_dir(sf)}/embeddings.parquet")
+    x = {r.vec_id: np.array(r.embedding, float) for r in table.collect()
+         if r.vec_id is not None and r.embedding and None not in r.embedding and np.isfinite(r.embedding).all() and any(r.embedding)}
+    ids, rows = np.array(list(x)), np.array(list(x.values()))
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    true = {(q, int(i)) for q in x if q % 20 == 0 for i in ids[np.argsort(-np.where(ids == q, -np.inf, rows @ x[q]), kind="stable")[:20]]}
+    assert len(got) == len(true) and len(got & true) >= 0.95 * len(true)
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(warc, "SEGMENT", 1000)
     long = "é\r\n\r\nWARC/1.1\r\n" * 400
