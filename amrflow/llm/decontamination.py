@@ -41,11 +41,21 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, s
     """``key``, ``item_key``, ``shared``, ``shingles`` and ``containment`` for each item found in a document.
 
     ``shingles`` is the item's number of different shingles, ``shared`` how
-    many the document holds.  Texts are compared by lower-cased words.  Items
-    and documents of fewer than ``shingle`` words, null or empty ones included,
-    match nothing.  Rows without a key are left out; rows that repeat a key
+    many the document holds.  Texts are compared by lower-cased words.  An item
+    of fewer than ``shingle`` words is looked for as a whole; null texts and
+    those without words match nothing.  Rows without a key are left out; rows that repeat a key
     give its best match.  Other columns are ignored.
     """
+    lengths = items.where(F.col(item_key).isNotNull()).select(F.size(words(F.col(item_text))).alias("n")).where(
+        F.col("n").between(1, shingle - 1)).distinct().collect()
+    found = [_contained(docs, items.where(F.size(words(F.col(item_text))) == n), threshold, n, key, text, item_key, item_text)
+             for n in sorted(r.n for r in lengths)]
+    return reduce(DataFrame.union, found, _contained(docs, items, threshold, shingle, key, text, item_key, item_text))
+
+
+def _contained(docs: DataFrame, items: DataFrame, threshold: float, shingle: int, key: str, text: str, item_key: str,
+               item_text: str) -> DataFrame:
+    """``contained_items`` for the items of at least ``shingle`` words."""
     cut = items.select(F.col(item_key).alias("item"), words(F.col(item_text)).alias("w")).where(
         F.col("item").isNotNull() & (F.size("w") >= shingle))
     cut = cut.select("item", _texts("w", shingle).alias("item_shingles"),
