@@ -5,8 +5,8 @@ a ``score`` (probability of class 1) and a predicted class ``pred``; any
 columns may serve as group keys (drug, model, split, fold, candidate, ...).
 
 * ROC AUC is exact (Mann-Whitney, ties count one half): rows are first
-  reduced to one row per distinct score and group, so the ordered window
-  that accumulates negatives runs over distinct scores, not over rows.
+  reduced to one row per distinct score and group, and negatives are
+  accumulated within bands of scores first, so no task sorts a whole group.
 * Threshold metrics derive from the four confusion counts of one pass;
   undefined ratios are 0 and MCC is computed in floating point.
 """
@@ -24,25 +24,78 @@ def usable(preds: DataFrame) -> DataFrame:
     return preds.filter(F.col("score").isNotNull() & F.col("pred").isNotNull())
 
 
+def score_band(score: Column) -> Column:
+    """Scores to the nearest thousandth; a lower score never lies in a higher band."""
+    return F.bround(score.cast("double"), 3)
+
+
+def _wins(rows: DataFrame, keys: list[str], order: str, ties: float) -> DataFrame:
+    """Per group: positives, negatives and ``_w``, the wins of positives over negatives earlier in ``order``.
+
+    Negatives of the same row count ``ties``.
+    """
+    below = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.coalesce(F.sum("_neg").over(below), F.lit(0)) + F.col("_neg") * ties
+    return rows.withColumn("_w", F.col("_w") + F.col("_pos") * beaten).groupBy(*keys).agg(
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"), F.sum("_w").alias("_w"))
+
+
 def roc_auc(preds: DataFrame, keys: list[str], score: str = "score", label: str = "y") -> DataFrame:
     """``keys + [n_pos, n_neg, auc]``; auc null when a class is absent."""
     y = F.col(label)
+    # wins within a band of scores, then between bands: a single group's scores spread over many tasks
     per_score = preds.groupBy(*keys, score).agg(
-        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")
-    )
-    below = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    neg_below = F.coalesce(F.sum("_neg").over(below), F.lit(0))
-    wins = per_score.withColumn("_wins", F.col("_pos") * (neg_below + F.col("_neg") * 0.5))
-    agg = wins.groupBy(*keys).agg(
-        F.sum("_pos").cast("bigint").alias("n_pos"),
-        F.sum("_neg").cast("bigint").alias("n_neg"),
-        F.sum("_wins").alias("_w"),
-    )
+        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"), F.lit(0.0).alias("_w")
+    ).withColumn("_band", score_band(F.col(score)))
+    per_band = _wins(per_score, [*keys, "_band"], score, ties=0.5)
+    agg = _wins(per_band, keys, "_band", ties=0.0).select(
+        *keys, F.col("_pos").cast("bigint").alias("n_pos"), F.col("_neg").cast("bigint").alias("n_neg"), "_w")
     pairs = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     auc = F.when(pairs > 0, F.col("_w") / pairs)
     return agg.select(*keys, "n_pos", "n_neg", auc.alias("auc"))
 
 
+def auc_differences(preds: DataFrame, group: str = "drug") -> DataFrame:
+    """Difference in AUC of every two models of a group on the samples both score, with a 95 % interval.
+
+    The standard error is that of correlated ROC curves: it comes from each
+    sample's share, the part of the other class that a model orders rightly
+    against it (ties half).  Samples without a score, or whose two rows
+    disagree about the class, take no part; pairs with fewer than two samples
+    of either class have no row.
+    """
+    keys, n = [group, "model_a", "model_b"], {1: "n_pos", 0: "n_neg"}
+    scored = preds.filter(F.col("score").isNotNull() & ~F.isnan("score"))
+    a, b = (scored.select(group, "sample_id", "y", F.col("model").alias(f"model_{s}"), F.col("score").alias(s)) for s in "ab")
+    both = a.join(b, [group, "sample_id", "y"]).filter("model_a < model_b")
+    sides = both.select(*keys, "sample_id", "y", F.explode(F.create_map(F.lit("a"), "a", F.lit("b"), "b")).alias("side", "score"))
+    banded = sides.withColumn("band", score_band(F.col("score")))
+
+    place = [*keys, "side", "band"]
+    bands = banded.groupBy(*place).agg(*(F.count_if(F.col("y") == y).alias(f"in_{y}") for y in n))
+    curve = Window.partitionBy(*keys, "side")
+    earlier = curve.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select("*", *(F.coalesce(F.sum(f"in_{y}").over(earlier), F.lit(0)).alias(f"before_{y}") for y in n),
+                         *(F.sum(f"in_{y}").over(curve).alias(n[y]) for y in n)).filter("n_pos >= 2 and n_neg >= 2")
+
+    up, down = (Window.partitionBy(*place).orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                for o in (F.col("score"), F.col("score").desc()))
+    counted = banded.select("*", *(F.count_if(F.col("y") == y).over(w).alias(f"{name}_{y}")
+                                   for y in n for name, w in (("up", up), ("down", down)))).join(bands, place)
+    # a tied sample is counted from below and from above, so the mean of both counts it half
+    under = {y: F.col(f"before_{y}") + (F.col(f"up_{y}") + F.col(f"in_{y}") - F.col(f"down_{y}")) / 2 for y in n}
+    share = F.when(F.col("y") == 1, under[0] / F.col("n_neg")).otherwise(1 - under[1] / F.col("n_pos"))
+    shares = counted.withColumn("share", share).groupBy(*keys, "sample_id", "y", "n_pos", "n_neg").agg(
+        *(F.max(F.when(F.col("side") == s, F.col("share"))).alias(s) for s in "ab"))
+    spread = {y: F.var_samp(F.when(F.col("y") == y, F.col("a") - F.col("b"))) for y in n}
+    result = shares.groupBy(*keys, "n_pos", "n_neg").agg(
+        *(F.avg(F.when(F.col("y") == 1, F.col(s))).alias(f"auc_{s}") for s in "ab"),
+        F.sqrt(spread[1] / F.col("n_pos") + spread[0] / F.col("n_neg")).alias("se"))
+    diff = F.col("auc_a") - F.col("auc_b")
+    return result.select(*keys, "n_pos", "n_neg", "auc_a", "auc_b", diff.alias("diff"), "se",
+                         (diff - 1.96 * F.col("se")).alias("low"), (diff + 1.96 * F.col("se")).alias("high"))
+
+
 def confusion(preds: DataFrame, keys: list[str], label: str = "y", pred: str = "pred") -> DataFrame:
     """``keys + [tn, fp, fn, tp]`` in one pass."""
     y, p = F.col(label), F.col(pred)

@@ -59,6 +59,11 @@ def model_rank(spark: SparkSession, root: str) -> DataFrame:
     return M.model_rank(cv, ["drug"])
 
 
+def auc_comparison_report(spark: SparkSession, root: str) -> DataFrame:
+    """Difference in test AUC of every two models of a drug, with a 95 % interval that tells it from chance."""
+    return M.auc_differences(read_table(spark, root, "predictions").filter("split = 'test'"))
+
+
 def first_sample_per_class(spark: SparkSession, root: str) -> DataFrame:
     """One example test sample per drug and class."""
     return M.first_sample_per_class(read_table(spark, root, "predictions")).select("drug", "y", "sample_id")
@@ -187,3 +192,25 @@ FROM s
 FIRST_SAMPLE_PER_CLASS_SQL = r"""
 SELECT drug, y, min(sample_id) AS sample_id FROM predictions WHERE split = 'test' GROUP BY drug, y
 """
+
+# Every positive is compared with every negative.
+AUC_DIFFERENCES_SQL = r"""
+WITH scored AS (SELECT * FROM predictions WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score)),
+matched AS (
+  SELECT a.drug, a.model AS model_a, b.model AS model_b, a.sample_id, a.y, a.score AS a, b.score AS b
+  FROM scored a JOIN scored b ON a.drug = b.drug AND a.sample_id = b.sample_id AND a.y = b.y AND a.model < b.model
+),
+shares AS (
+  SELECT x.drug, x.model_a, x.model_b, x.sample_id, x.y,
+         avg((sign(x.a - o.a) * (x.y - o.y) + 1) / 2) AS a, avg((sign(x.b - o.b) * (x.y - o.y) + 1) / 2) AS b
+  FROM matched x JOIN matched o ON x.drug = o.drug AND x.model_a = o.model_a AND x.model_b = o.model_b AND x.y <> o.y
+  GROUP BY ALL
+),
+pairs AS (
+  SELECT drug, model_a, model_b, count(*) FILTER (y = 1) AS n_pos, count(*) FILTER (y = 0) AS n_neg,
+         avg(a) FILTER (y = 1) AS auc_a, avg(b) FILTER (y = 1) AS auc_b, auc_a - auc_b AS diff,
+         sqrt(var_samp(a - b) FILTER (y = 1) / n_pos + var_samp(a - b) FILTER (y = 0) / n_neg) AS se
+  FROM shares GROUP BY drug, model_a, model_b
+)
+SELECT *, diff - 1.96 * se AS low, diff + 1.96 * se AS high FROM pairs WHERE n_pos >= 2 AND n_neg >= 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from amrflow.plans import genes, kmers
+from amrflow.plans import genes, kmers, metrics
 from amrflow.plans import surveillance as P
 from tests.conftest import assert_same_rows, sf_dir
 
@@ -15,6 +15,9 @@ CASES = [
     (P.gene_cooccurrence, P.GENE_PAIRS_SQL),
     (P.id_list_export, P.ID_LISTS_SQL),
     (P.unassayed_resistance_calls, P.UNASSAYED_CALLS_SQL),
+    (P.multidrug_resistance_report, P.MULTIDRUG_SQL),
+    (P.fetch_retry_job, P.RETRY_IDS_SQL),
+    (metrics.auc_comparison_report, metrics.AUC_DIFFERENCES_SQL),
     (kmers.kmer_feature_vectors, kmers.KMER_VECTORS_SQL),
 ]
 
