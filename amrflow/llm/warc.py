@@ -7,12 +7,14 @@ archive at a time, however long a record is.
 
 Archives are written by Spark's text sink: the two line breaks that end each
 record are its line separator.  They are gzip-compressed files of WARC/1.1
-records in any folder that Spark can write and Arrow's file systems can open.
+records in any folder that Spark can write and Arrow's file systems can open;
+Spark's names for S3 (``s3a``, ``s3n``) are translated.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 SEGMENT = 1 << 20  # payload bytes per record
 SMALLEST_REVISIT = 100  # shorter payloads are stored again
 ID = "urn:page:"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # the standard's name for such revisits
 _END = "\r\n"
 
 CHUNKS = ("record_id string, record_type string, refers_to string, payload_digest string, payload_length long, "
@@ -59,12 +62,15 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     head = F.concat(
         F.lit("WARC/1.1" + _END), line("WARC-Type", kind),
         line("WARC-Record-ID", "<", ID, name, F.when(F.col("part") > 0, F.concat(F.lit("/"), "part")).otherwise(""), ">"),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        line("WARC-Target-URI", F.col("u")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Target-URI", F.when(F.col("u") != "", F.col("u")).otherwise(F.concat(F.lit(ID), name))),
         line("WARC-Payload-Digest", "sha256:", F.col("digest")),
         line("X-Payload-Length", F.col("size").cast("string")),
-        F.when(target.isNotNull(), line("WARC-Refers-To", "<", ID, target, ">")).otherwise(""),
+        F.when(target.isNotNull(), F.concat(line("WARC-Refers-To", "<", ID, target, ">"), line("WARC-Profile", SAME_PAYLOAD))).otherwise(""),
         F.when(F.col("last") > 0, line("WARC-Segment-Number", (F.col("part") + 1).cast("string"))).otherwise(""),
+        F.when(F.col("part") > 0, line("WARC-Segment-Origin-ID", "<", ID, name, ">")).otherwise(""),
+        F.when((F.col("last") > 0) & (F.col("part") == F.col("last")),
+               line("WARC-Segment-Total-Length", F.col("size").cast("string"))).otherwise(""),
         line("Content-Length", F.octet_length("block").cast("string")), F.lit(_END))
     records = parts.withColumn("block", block).select(F.concat(head.cast("binary"), "block").cast("string").alias("value"))
     records.write.option("lineSep", _END * 2).option("compression", "gzip").text(folder)
@@ -117,7 +123,7 @@ def chunks(stream) -> Iterator[tuple]:
     for head, body in records(stream):
         kind, whole = head["warc-type"], int(head.get("x-payload-length", head["content-length"]))
         if kind == "continuation":
-            name = head["warc-record-id"].rpartition("/")[0]
+            name = head["warc-segment-origin-id"]
         else:
             digest, number, have = hashlib.sha256(), 0, 0
             name, first_kind = head["warc-record-id"].strip("<>"), kind
@@ -143,7 +149,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         from pyarrow.fs import FileSystem
 
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
-            system, inner = FileSystem.from_uri(path)
+            system, inner = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
             out, held = [], 0
             with system.open_input_stream(inner, compression="gzip" if inner.endswith(".gz") else None) as stream:
                 for row in chunks(stream):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import hashlib
 import io
 
@@ -73,6 +75,31 @@ def test_archives_give_back_every_page(spark, monkeypatch):
     assert {k for k, v in kinds.items() if v[0] == "response"} == {"", "1", "3", "4", "5", "6"}
 
 
+def test_records_carry_the_fields_their_type_requires(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SEGMENT", 100)
+    folder = fresh_dir(spark, "archives")
+    pages = [(1, "http://a.example/", "x" * 250), (2, None, "x" * 250), (3, "u", "")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    heads = []
+    for row in spark.read.format("binaryFile").load(folder).where("length > 0").collect():
+        heads += [head for head, _ in warc.records(io.BytesIO(gzip.decompress(row.content)))]
+    assert sorted(h["warc-type"] for h in heads) == ["continuation", "continuation", "response", "response", "revisit"]
+    for head in heads:
+        written = dt.datetime.strptime(head["warc-date"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc)
+        assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(hours=1)
+        assert head["warc-target-uri"] and head["warc-record-id"].startswith("<urn:")
+        assert ("warc-profile" in head) == (head["warc-type"] == "revisit")
+    parts = {h["warc-segment-number"]: h for h in heads if "warc-segment-number" in h}
+    assert parts.keys() == {"1", "2", "3"}
+    assert {parts[n]["warc-segment-origin-id"] for n in "23"} == {parts["1"]["warc-record-id"]}
+    assert [parts[n].get("warc-segment-total-length") for n in "123"] == [None, None, "250"]
+
+
 def test_broken_archives_are_refused():
     with pytest.raises(ValueError):
         list(warc.chunks(io.BytesIO(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nContent-Length: 9\r\n\r\nabc")))
