@@ -9,11 +9,16 @@ file is header-only or failed still count in percentages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amrflow.functions import clean_token
 from amrflow.operators.grid import complete
+from amrflow.operators.indexing import position_within
 from amrflow.sources.hits import gene_rows, hit_file_index, hit_rows, presence
 
 __all__ = [
@@ -27,6 +32,8 @@ __all__ = [
     "gene_tokens",
     "scope_type_filter",
     "wide_matrix",
+    "wide_blocks",
+    "block_matrix",
     "presence",
     "hit_file_index",
 ]
@@ -200,8 +207,44 @@ def wide_matrix(hits: DataFrame, listing: DataFrame, max_genes: int = 10_000) ->
     genes_df = presence(hits, index).select("gene").distinct()
     n = genes_df.count()
     if n > max_genes:
-        raise ValueError(f"{n} genes exceed max_genes={max_genes}; use the long presence table")
+        raise ValueError(f"{n} genes exceed max_genes={max_genes}; use wide_blocks or the long presence table")
     genes = [r.gene for r in genes_df.orderBy("gene").collect()]
     sets = gene_sets(hits, listing)
     cols = [F.array_contains("genes", F.lit(g)).cast("int").alias(g) for g in genes]
     return sets.select("sample_id", *cols)
+
+
+def wide_blocks(hits: DataFrame, listing: DataFrame, width: int = 1_000) -> tuple[DataFrame, DataFrame]:
+    """The wide matrix of any number of genes, cut into blocks of ``width`` columns: ``(index, cells)``.
+
+    ``index`` tells each gene's ``block`` and ``place``, in byte order;
+    ``cells`` has a row for each block and sample with the 0/1 columns ``g0``,
+    ``g1``, ... of its places.  Names are in the index only, as those of genes
+    may differ in case alone.  ``block_matrix`` gives a block its gene names.
+    """
+    found = presence(hits, hit_file_index(listing))
+    place = position_within(found.select("gene").distinct(), [], ["gene"], name="at")
+    index = place.select(F.expr(f"at div {width}").alias("block"), (F.col("at") % width).cast("int").alias("place"), "gene")
+    held = found.join(index, "gene").groupBy("block", "sample_id").agg(F.collect_list("place").alias("places"))
+    n_blocks = -(-index.count() // width)
+    samples = hit_file_index(listing).select("sample_id").distinct()
+    rows = samples.select(F.explode(F.expr(f"filter(sequence(0L, {n_blocks}L), b -> b < {n_blocks})")).alias("block"), "sample_id")
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1_000):
+                batch = whole.slice(start, 1_000)
+                present = np.zeros((width, batch.num_rows), np.int8)
+                for row, places in enumerate(batch.column(2).to_pylist()):
+                    present[places or [], row] = 1
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, present)],
+                                                 ["block", "sample_id", *(f"g{i}" for i in range(width))])
+
+    columns = ", ".join(f"g{i} tinyint" for i in range(width))
+    return index, rows.join(held, ["block", "sample_id"], "left").mapInArrow(cells, f"block bigint, sample_id string, {columns}")
+
+
+def block_matrix(index: DataFrame, cells: DataFrame, block: int) -> DataFrame:
+    """One block of ``wide_blocks``: ``sample_id`` and a 0/1 column named after each of its genes."""
+    names = index.filter(F.col("block") == block).orderBy("place").collect()  # at most the width of a block
+    return cells.filter(F.col("block") == block).select("sample_id", *(F.col(f"g{r.place}").alias(r.gene) for r in names))

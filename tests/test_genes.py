@@ -92,3 +92,26 @@ def test_tiny_dense_and_wide(spark):
     assert wide.columns == ["sample_id", "blaA", "blaZ"]
     rows = {r.sample_id: (r.blaA, r.blaZ) for r in wide.collect()}
     assert rows == {"a": (0, 1), "b": (1, 1), "empty": (0, 0), "bad": (0, 0)}
+
+
+def test_wide_blocks_hold_any_number_of_genes(spark, tmp_path):
+    # made-up genes, two of which differ in case alone; one file has none
+    held = {"a": {f"gene{i}" for i in range(0, 50_000, 2)}, "b": {f"gene{i}" for i in range(1, 50_000, 2)} | {"GENE7"}, "c": set()}
+    listing = spark.createDataFrame([(f"{s}.tsv", 1, None, HEADER) for s in held],
+                                    "file_name string, byte_size bigint, modified_at timestamp, header_line string")
+    rows = [(f"{s}.tsv", i, g, "core", "AMR", "AMR", "C", "S") for s, genes in held.items() for i, g in enumerate(sorted(genes))]
+    hits = spark.createDataFrame(rows, "file_name string, line_no int, element_symbol string, scope string, type string, "
+                                       "subtype string, class string, subclass string")
+    index, cells = G.wide_blocks(hits, listing)
+    index.write.parquet(f"{tmp_path}/index")
+    cells.write.partitionBy("block").parquet(f"{tmp_path}/cells")
+    index, cells = spark.read.parquet(f"{tmp_path}/index"), spark.read.parquet(f"{tmp_path}/cells")
+    names = [r.gene for r in index.orderBy("block", "place").collect()]
+    assert names == sorted(held["a"] | held["b"])
+    found = {}
+    for r in cells.collect():
+        found.setdefault(r.sample_id, set()).update(names[r.block * 1000 + i] for i in range(1000) if r[f"g{i}"])
+    assert {s: found.get(s) for s in held} == held
+    last = G.block_matrix(index, cells, 50)
+    assert last.columns == ["sample_id", names[50_000]] and last.count() == 3
+    assert G.wide_blocks(hits.limit(0), listing)[1].isEmpty()
