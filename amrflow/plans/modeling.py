@@ -32,6 +32,14 @@ def labelled_samples(spark: SparkSession, root: str) -> DataFrame:
     return C.first_wins_labels(C.labelled_rows(C.modelling_assays(genomes, assays))).select("sample_id", "drug", "label")
 
 
+def labelled_strains(spark: SparkSession, root: str) -> DataFrame:
+    """``drug, sample_id, label, stratum`` of labelled samples with a usable hit file; the stratum is the strain type."""
+    strains = read_table(spark, root, "genome_records").groupBy("sample_id").agg(F.min("mlst").alias("stratum"))
+    usable = usable_samples(spark, root).distinct()
+    return labelled_samples(spark, root).join(usable, "sample_id", "left_semi").join(strains, "sample_id").select(
+        "drug", "sample_id", "label", "stratum")
+
+
 def drug_dataset(spark: SparkSession, root: str) -> DataFrame:
     """One labelled row per (drug, sample) with a usable hit file and its sorted gene set."""
     _, sets, _ = gene_inputs(spark, root)
