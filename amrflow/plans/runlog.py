@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amrflow.operators import runlog as R
 from amrflow.session import fresh_dir
-from amrflow.sources.tables import read_table
+from amrflow.sources.tables import read_table, table_files
 from amrflow.streaming.hits import ingest_hits
 from amrflow.streaming.runlog import track_status
 
@@ -30,8 +30,8 @@ def hit_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream all gene-hit rows into a fresh presence table; return that table."""
     work = fresh_dir(spark, "hit_stream")
     return ingest_hits(
-        spark, root, read_table(spark, root, "hit_files"),
-        f"{work}/presence", f"{work}/checkpoint", file_glob="gene_hits.parquet",
+        spark, table_files(root, "gene_hits"), read_table(spark, root, "hit_files"),
+        f"{work}/presence", f"{work}/checkpoint",
     )
 
 

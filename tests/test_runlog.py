@@ -31,6 +31,16 @@ def test_matches_sql(spark, query, sql, sf):
     assert_same_rows(query(spark, folder), sql, folder)
 
 
+@pytest.mark.parametrize("query,table", [(P.hit_stream_ingest, "gene_hits")], ids=["hit_stream_ingest"])
+def test_streams_read_tables_of_several_files(spark, tmp_path, query, table):
+    whole = sf_dir("sf0.001")
+    shutil.copy(table_path(whole, "hit_files"), tmp_path)
+    spark.read.parquet(table_path(whole, table)).repartition(3).write.parquet(table_path(str(tmp_path), table))
+    found = query(spark, str(tmp_path))
+    assert found.count() > 0 and found.exceptAll(query(spark, whole)).isEmpty()
+    assert found.count() == query(spark, whole).count()
+
+
 def test_id_list_keeps_text_and_fails_when_empty(spark):
     lines = spark.createDataFrame([("470.1550",), (" 470.1550 \r",), ("",), ("  \t",), ("470.2",)], "line string")
     assert [r.sample_id for r in R.genome_id_list(lines).collect()] == ["470.1550", "470.2"]
