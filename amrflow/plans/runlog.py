@@ -38,7 +38,7 @@ def hit_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def run_log_stream_status(spark: SparkSession, root: str) -> DataFrame:
     """Stream the job log into a fresh status table by upsert; return the current status."""
     work = fresh_dir(spark, "run_status")
-    return track_status(spark, root, f"{work}/status", f"{work}/checkpoint", file_glob="run_log.parquet")
+    return track_status(spark, table_files(root, "run_log"), f"{work}/status", f"{work}/checkpoint")
 
 
 GENOME_ID_LIST_SQL = r"""

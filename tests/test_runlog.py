@@ -31,7 +31,8 @@ def test_matches_sql(spark, query, sql, sf):
     assert_same_rows(query(spark, folder), sql, folder)
 
 
-@pytest.mark.parametrize("query,table", [(P.hit_stream_ingest, "gene_hits")], ids=["hit_stream_ingest"])
+@pytest.mark.parametrize("query,table", [(P.hit_stream_ingest, "gene_hits"), (P.run_log_stream_status, "run_log")],
+                         ids=["hit_stream_ingest", "run_log_stream_status"])
 def test_streams_read_tables_of_several_files(spark, tmp_path, query, table):
     whole = sf_dir("sf0.001")
     shutil.copy(table_path(whole, "hit_files"), tmp_path)
