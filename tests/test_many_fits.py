@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -138,3 +139,19 @@ def test_large_data_take_the_distributed_fits(spark, monkeypatch):
         P.S.FoldPlan(f, train.where(f"fold <> {f}"), train.where(f"fold = {f}"), [0, 1], 12, 12.0) for f in (0, 1)])
     [row] = P._study(spark, [data], [("best", ModelSpec("lr", {"C": 1.0}), ("chi2", 1))]).collect()
     assert row.auc_mean == 1.0
+
+
+def peak_megabytes(run) -> float:
+    tracemalloc.start()
+    run()
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    return peak
+
+
+def test_memory_of_a_forest_does_not_grow_with_its_trees():
+    rng = np.random.default_rng(5)
+    x, y = (rng.random((6000, 100)) < 0.2).astype(np.uint8), rng.integers(0, 2, 6000)
+    held = np.arange(6000) % 5 == 0
+    assert peak_megabytes(
+        lambda: fits.forest(x, y, ~held, held, {"max_depth": 3}, 200, np.random.default_rng(0))) < 250
