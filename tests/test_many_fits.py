@@ -155,3 +155,15 @@ def test_memory_of_a_forest_does_not_grow_with_its_trees():
     held = np.arange(6000) % 5 == 0
     assert peak_megabytes(
         lambda: fits.forest(x, y, ~held, held, {"max_depth": 3}, 200, np.random.default_rng(0))) < 250
+
+
+def test_memory_of_a_kernel_machine_does_not_grow_with_pairs_of_rows(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = (rng.random((3000, 12)) < 0.5).astype(float)
+    y = x[:, 0].astype(int)
+    whole = fits.kernel_machine(x, y, np.ones(3000))
+    monkeypatch.setattr(fits, "MAX_SIMILARITIES", 300_000)
+    monkeypatch.setattr(fits, "BLOCK_SIMILARITIES", 300_000)
+    parts = []
+    assert peak_megabytes(lambda: parts.append(fits.kernel_machine(x, y, np.ones(3000)))) < 30
+    assert np.allclose(parts[0], whole) and ((whole > 0) == (y == 1)).all()
