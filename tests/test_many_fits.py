@@ -177,3 +177,12 @@ def test_trees_of_a_forest_stay_in_their_tasks(spark, monkeypatch):
     found = P._scored_test_rows(spark, data, ModelSpec("rf", {"n_estimators": 150}), [0, 1], 40, 40.0).collect()
     assert sorted(r.sample_id for r in found) == sorted(str(i) for i in range(40))
     assert all(r.pred == r.y == int(r.sample_id) % 2 and (r.score > 0.5) == (r.y == 1) for r in found)
+
+
+def test_importances_of_groups_of_trees_make_up_one_forest(spark, sample):
+    x, y, rows = sample
+    table = M.Matrix([str(i) for i in range(60)], y, np.where(rows, 0, M.TEST), x.astype(np.uint8))
+    found = M.forest_importances(spark, {"drug": table}, {"n_estimators": 250}).orderBy("feature").collect()
+    importance = np.array([r.importance for r in found])
+    whole = fits.forest(x, y, rows, ~rows, {}, 250, np.random.default_rng(1))[1]
+    assert np.isclose(importance.sum(), 1) and importance[5] == 0 and np.allclose(importance, whole, atol=0.05)
