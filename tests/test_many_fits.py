@@ -173,6 +173,7 @@ def test_trees_of_a_forest_stay_in_their_tasks(spark, monkeypatch):
     rows = [(str(i), float(i % 2), 1.0, i // 2 % 2, Vectors.dense([i % 2, i // 10 % 2, 1])) for i in range(40)]
     train = spark.createDataFrame(rows, ["sample_id", "label", "weight", "fold", "features"])
     data = DrugData("drug", train, train.select("sample_id", "label", "features"), ["telling", "idle", "constant"])
+    monkeypatch.setattr(P, "MAX_GATHERED_FOREST", 40 * 149)
     monkeypatch.setattr(P, "fit_pipeline", None)  # would bring the fitted trees to the session
     found = P._scored_test_rows(spark, data, ModelSpec("rf", {"n_estimators": 150}), [0, 1], 40, 40.0).collect()
     assert sorted(r.sample_id for r in found) == sorted(str(i) for i in range(40))
