@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from amrflow.llm.token_counts import count_merged
 
 FREQUENT = 1 << 19  # words handed to every task; the most frequent of the corpus
 LONGEST = 100  # longer words (in bytes) are merged with a heap, as folding takes time with the square of the length
+PLACES = 128  # more than the letters of a word that is folded
+NO_PAIR = 1 << 23  # above every rank
 BUCKETS = 1 << 16
 COUNTED = 500_000  # distinct words that a task counts before it passes them on
 
@@ -57,38 +61,37 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fold_merges(word: Column, ranks: Column) -> Column:
-    """Token ids of the UTF-8 bytes of ``word``: its adjacent pair of lowest rank is merged until none is left."""
+    """Token ids of the UTF-8 bytes of ``word``: its adjacent pair of lowest rank is merged until none is left.
+
+    A symbol is one number: the rank of its pair with the next symbol, times
+    ``PLACES``, plus the place of its first letter.  So the lowest number is
+    the leftmost pair of lowest rank.  ``word`` has at most ``LONGEST`` bytes.
+    """
 
     def rank(piece: Column) -> Column:
         return F.try_element_at(F.get(ranks, F.crc32(piece).bitwiseAND(BUCKETS - 1).cast("int")), piece)
 
-    def after(values: Column, at: Column) -> Column:
-        return F.slice(values, at + 2, F.lit(1 << 30))
-
-    def merge(state: Column, _: Column) -> Column:
-        symbols, pairs = state["symbols"], state["pairs"]  # pairs[i]: rank of symbols i and i + 1 joined
+    def fold(letters: Column) -> Column:
+        def symbol(start: Column, pair_end: Column) -> Column:
+            return F.coalesce(rank(F.substring(letters, start, pair_end - start)), F.lit(NO_PAIR)) * PLACES + start
 
-        def at_lowest(at: Column) -> Column:
-            def joined(new: Column) -> Column:
-                right = F.array(rank(F.concat(new, F.get(symbols, at + 1))))
-                left = F.array(rank(F.concat(F.get(symbols, at - 2), new)))
-                return F.struct(
-                    F.concat(F.slice(symbols, F.lit(1), at - 1), F.array(new), after(symbols, at)).alias("symbols"),
-                    F.when(at == 1, F.concat(right, after(pairs, at))).otherwise(
-                        F.concat(F.slice(pairs, F.lit(1), at - 2), left, right, after(pairs, at))).alias("pairs"))
+        def merge(symbols: Column, _: Column) -> Column:
+            def start(at: Column) -> Column:
+                return F.get(symbols, at).bitwiseAND(PLACES - 1)
 
-            return F.when(at.isNull(), state).otherwise(
-                _let(F.concat(F.get(symbols, at - 1), F.get(symbols, at)), joined))
+            def at_lowest(at: Column) -> Column:
+                new, rest = symbol(start(at - 1), start(at + 2)), F.slice(symbols, at + 2, F.lit(PLACES))
+                return F.when(at == 1, F.concat(F.array(new), rest)).otherwise(F.concat(
+                    F.slice(symbols, F.lit(1), at - 2), F.array(symbol(start(at - 2), start(at + 1)), new), rest))
 
-        return _let(F.array_position(pairs, F.array_min(pairs)).cast("int"), at_lowest)
+            return _let(F.array_min(symbols), lambda lowest: F.when(lowest >= NO_PAIR * PLACES, symbols).otherwise(
+                _let(F.array_position(symbols, lowest).cast("int"), at_lowest)))
 
-    def fold(letters: Column) -> Column:
-        symbols = F.split(letters, "")
-        pairs = F.transform(symbols, lambda letter, i: F.when(
-            i < F.length(letters) - 1, rank(F.substring(letters, i + 1, F.lit(2)))))
-        merged = F.aggregate(F.sequence(F.lit(1), F.length(letters)),
-                             F.struct(symbols.alias("symbols"), pairs.alias("pairs")), merge)
-        return F.transform(merged["symbols"], rank)
+        size = F.length(letters)
+        single = F.transform(F.sequence(F.lit(1), size + 1), lambda i: symbol(i, F.when(i < size, i + 2)))  # and the end
+        starts = F.transform(F.aggregate(F.sequence(F.lit(1), size), single, merge), lambda s: s.bitwiseAND(PLACES - 1))
+        return _let(starts, lambda at: F.transform(F.slice(at, F.lit(1), F.size(at) - 1), lambda start, i: rank(
+            F.substring(letters, start, F.get(at, i + 1) - start))))
 
     return _let(F.decode(word.cast("binary"), "ISO-8859-1"), fold)
 
@@ -106,7 +109,7 @@ class _Words:
 
         self.find = regex.compile(bpe.PIECES).findall
         # A space before white space or the end: only then may a cut before a space fall inside a word.
-        self.blank_run = regex.compile(r" (?:\p{White_Space}|\Z)").search
+        self.blank_run = re.compile(r" (?:\s|\Z)").search
 
     def chunks(self, text: str) -> tuple[list[str], list[str]]:
         """Parts of ``text`` that can be cut into words alone: those as they are, then those that follow a space.
@@ -126,14 +129,18 @@ def count_words(texts: DataFrame) -> DataFrame:
         words, counts, spaced = _Words(), Counter(), Counter()
 
         def counted() -> pa.RecordBatch:
-            found: Counter[str] = Counter()
+            found, times = [], []
             for before, chunks in (("", counts), (" ", spaced)):
                 for chunk, n in chunks.items():
-                    for word in words.find(before + chunk):
-                        found[word] += n
+                    if chunk.isalpha():  # letters alone are one word
+                        found.append(before + chunk)
+                        times.append(n)
+                    else:
+                        more = words.find(before + chunk)
+                        found += more
+                        times += [n] * len(more)
                 chunks.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(times, pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
@@ -168,46 +175,78 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Encoder:
-    """Token ids of texts as far as ``known`` words go; the others are left for Spark to fold."""
+    """Token ids of texts as far as ``known`` words go; the others are left for Spark to fold.
+
+    An unknown word stands among the ids as a negative number, which counts
+    back from -1 through ``unknown``.
+    """
 
     def __init__(self, known: dict[str, bytes], path: str):
         self.known, self.path, self.ranks, self.words = known, path, None, _Words()
+        self.unknown: list[str] = []
         self.parts = bpe.Remembering(self._part)
-        self.spaced = bpe.Remembering(lambda chunk: self._part(" " + chunk))
+        self.spaced = bpe.Remembering(lambda chunk: self._part(chunk, " "))
 
-    def _part(self, chunk: str) -> bytes | list:
-        """Ids of a chunk as 4 bytes each, or a list of such ids and unknown words."""
-        found = [self._word(word) for word in self.words.find(chunk)]
-        return found if any(isinstance(x, str) for x in found) else b"".join(found)
+    def _part(self, chunk: str, before: str = "") -> bytes:
+        if chunk.isalpha():  # letters alone are one word
+            return self._word(before + chunk)
+        return b"".join(map(self._word, self.words.find(before + chunk)))
 
-    def _word(self, word: str) -> bytes | str:
+    def _word(self, word: str) -> bytes:
         ids = self.known.get(word)
-        if ids is None and len(letters := word.encode()) > LONGEST:
+        if ids is not None:
+            return ids
+        if 4 * len(word) > LONGEST and len(letters := word.encode()) > LONGEST:
             self.ranks = self.ranks or read_ranks(self.path)
             return np.array(merge_long(letters, self.ranks), "<i4").tobytes()
-        return word if ids is None else ids
+        self.unknown.append(word)
+        return (-len(self.unknown)).to_bytes(4, "little", signed=True)
 
-    def encode(self, text: str) -> tuple[list[bytes], list[int], list[str]]:
-        """Runs of ids, the number of the unknown word after each run but the last, and these words."""
-        runs, order, unknown, run = [], [], {}, []
+    def _ids(self, text: str) -> bytes:
         plain, spaced = self.words.chunks(text)
-        for part in chain(map(self.parts.__getitem__, plain), map(self.spaced.__getitem__, spaced)):
-            if type(part) is bytes:
-                run.append(part)
-                continue
-            for item in part:
-                if type(item) is bytes:
-                    run.append(item)
-                else:
-                    runs.append(b"".join(run))
-                    order.append(unknown.setdefault(item, len(unknown)))
-                    run = []
-        runs.append(b"".join(run))
-        return runs, order, list(unknown)
-
-
-def _lists(rows: list[list], values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), values)
+        return b"".join(map(self.parts.__getitem__, plain)) + b"".join(map(self.spaced.__getitem__, spaced))
+
+    def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """The ids of each text as 4 bytes each, and its unknown words, once each; -1 among the ids is the first of them."""
+        coded = [self._ids(text) for text in texts]
+        ids = np.frombuffer(bytearray().join(coded), "<i4")
+        ends = np.cumsum([0, *map(len, coded)])
+        gaps = np.flatnonzero(ids < 0)
+        text = np.searchsorted(ends[1:] // 4, gaps, "right")
+        listed, number = np.unique(text * (len(self.unknown) + 1) - ids[gaps], return_inverse=True)
+        owner, word = np.divmod(listed, len(self.unknown) + 1)
+        ids[gaps] = np.searchsorted(owner, text) - number - 1
+        return (pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(ids)]),
+                _lists(np.bincount(owner, minlength=len(texts)), pa.array([self.unknown[i - 1] for i in word], pa.string())))
+
+    def trim(self) -> None:
+        """Start anew once the memory is full; call it between batches."""
+        if max(len(self.parts), len(self.spaced), len(self.unknown)) > bpe.REMEMBERED:
+            for kept in (self.parts, self.spaced, self.unknown):
+                kept.clear()
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), values)
+
+
+def fill(coded: pa.Array, folded: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, with the ids of its unknown words (``folded``) in their places."""
+    ids = np.frombuffer(b"".join(coded.to_pylist()), "<i4")
+    ends = np.cumsum(pc.binary_length(coded).to_numpy()) // 4
+    words = folded.flatten()
+    sizes, first = words.value_lengths().to_numpy(), np.cumsum(folded.value_lengths().to_numpy())
+    gap = ids < 0
+    at = np.flatnonzero(gap)
+    word = np.r_[0, first][np.searchsorted(ends, at, "right")] - ids[at] - 1
+    room = np.ones(len(ids), np.int64)
+    room[at] = sizes[word]
+    filled = np.repeat(ids, room)
+    inside = np.cumsum(room[at]) - room[at]
+    filled[np.repeat(gap, room)] = words.flatten().to_numpy()[
+        np.repeat((np.cumsum(sizes) - sizes)[word] - inside, room[at]) + np.arange(room[at].sum())]
+    stops = np.r_[0, np.cumsum(room)][np.r_[0, ends]]
+    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(filled, pa.int32()))
 
 
 def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text",
@@ -236,31 +275,20 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                coded = [encoder.encode(t.as_py() or "") for t in rows.column(1)]
-                runs, order, unknown = ([row[i] for row in coded] for i in range(3))
-                flat = [run for row in runs for run in row]
-                ids = pa.array(np.frombuffer(b"".join(flat), "<i4"))
-                offsets = pa.array(np.cumsum([0, *map(len, flat)]) // 4, pa.int32())
-                yield pa.RecordBatch.from_arrays([
-                    rows.column(0), _lists(runs, pa.ListArray.from_arrays(offsets, ids)),
-                    _lists(order, pa.array([i for row in order for i in row], pa.int32())),
-                    _lists(unknown, pa.array([w for row in unknown for w in row], pa.string())),
-                ], ["k", "runs", "then", "words"])
-            encoder.parts.trim()
-            encoder.spaced.trim()
+                coded = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([rows.column(0), *coded], ["k", "coded", "words"])
+                encoder.trim()
 
     kind = docs.schema[key].dataType.simpleString()
     coded = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).mapInArrow(
-        run, f"k {kind}, runs array<array<int>>, then array<int>, words array<string>")
-
-    def filled(r: Column) -> Column:
-        def fill(folded: Column) -> Column:
-            return F.flatten(F.transform("runs", lambda ids, i: F.concat(
-                ids, F.coalesce(F.get(folded, F.get("then", i)), F.array().cast("array<int>")))))
+        run, f"k {kind}, coded binary, words array<string>")
+    folded = _folded(coded, ranks, lambda r: F.transform("words", lambda word: fold_merges(word, r)))
 
-        return _let(F.transform("words", lambda word: fold_merges(word, r)), fill)
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), fill(batch.column(1), batch.column(2))], [key, "ids"])
 
-    return _folded(coded, ranks, filled).select(F.col("k").alias(key), "ids")
+    return folded.select("k", "coded", "ids").mapInArrow(join, f"`{key}` {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -280,3 +308,22 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema]
     return encoded.mapInArrow(run, ", ".join([*fields, "decoded binary"]))
+
+
+def digests(decoded: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key, n_tokens, ids_sha256, decoded_sha256``: SHA-256 of the decimal ids, joined by one space, and of the bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(1)
+            written = pa.ListArray.from_arrays(
+                pa.array(np.r_[0, np.cumsum(ids.value_lengths().to_numpy())], pa.int32()), ids.flatten().cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), ids.value_lengths().cast(pa.int64()),
+                pa.array([sha256(t.as_buffer()).hexdigest() for t in pc.binary_join(written, " ")], pa.string()),
+                pa.array([sha256(t.as_buffer()).hexdigest() for t in batch.column(2)], pa.string()),
+            ], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = decoded.schema[key].dataType.simpleString()
+    return decoded.select(key, "ids", "decoded").mapInArrow(
+        run, f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -97,11 +97,7 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and checksum of every document's token ids, and the checksum of what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    coded = byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), ranks), ranks)
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.digests(byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), ranks), ranks))
 
 
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 import os
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from amrflow.llm import bpe, byte_pairs
@@ -51,3 +54,22 @@ def test_long_words_merge_as_short_ones(ranks_path, library):
 def test_words_are_counted_over_all_texts(spark):
     texts = spark.createDataFrame([("a b b",), (None,), ("b  a",)], "text string")
     assert {r.word: r.n for r in byte_pairs.count_words(texts).collect()} == {"a": 1, " b": 2, "b": 1, " ": 1, " a": 1}
+
+
+def test_unknown_words_are_filled_in_where_they_stand(ranks_path):
+    known = {word: np.array(ids, "<i4").tobytes() for word, ids in {"a": [7], " b": [8, 9]}.items()}
+    encoder = byte_pairs._Encoder(known, ranks_path)
+    for _ in range(2):  # remembered parts give the same
+        coded, words = encoder.encode(["", "a b", "q b r q", "a q q b", "r"])
+        assert words.to_pylist() == [[], [], ["q", " r", " q"], [" q"], ["r"]]
+        folded = pa.array([[], [], [[1], [2, 3], [4, 5, 6]], [[4, 5, 6]], [[2]]], pa.list_(pa.list_(pa.int32())))
+        assert byte_pairs.fill(coded, folded).to_pylist() == [
+            [], [7, 8, 9], [1, 8, 9, 2, 3, 4, 5, 6], [7, 4, 5, 6, 4, 5, 6, 8, 9], [2]]
+
+
+def test_digests_are_those_of_decimal_ids_and_bytes(spark):
+    coded = spark.createDataFrame([(1, [5, 40, 5], b"abc"), (2, [], b"")], "doc_id long, ids array<int>, decoded binary")
+    rows = {r.doc_id: r for r in byte_pairs.digests(coded).collect()}
+    for i, ids, text in ((1, b"5 40 5", b"abc"), (2, b"", b"")):
+        assert (rows[i].ids_sha256, rows[i].decoded_sha256) == (sha256(ids).hexdigest(), sha256(text).hexdigest())
+    assert [rows[1].n_tokens, rows[2].n_tokens] == [3, 0]
