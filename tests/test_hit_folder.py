@@ -45,3 +45,23 @@ def test_restarts_and_late_files_give_the_batch_table(spark, tmp_path):
         F.col("_metadata.file_name").alias("file_name"), "value")
     batch = typed_hits(texts).filter("status = 'loaded'").select("sample_id", "gene", *HIT_TYPES)
     assert sorted(map(str, batch.collect())) == sorted(map(str, hits.collect()))
+
+
+def test_files_of_a_batch_are_not_looked_up_in_a_task_each(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for i in range(60):  # made-up hit files
+        (raw / f"2.{i}.tsv").write_text("Element symbol\nblaA\n")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def newest_job():
+        group = f"mark-{os.urandom(4).hex()}"
+        context.setJobGroup(group, "marks a place among the jobs")
+        context.parallelize([1], 1).count()
+        return max(tracker.getJobIdsForGroup(group))
+
+    before = newest_job()
+    hits, _ = load_hit_folder(spark, str(raw), str(tmp_path / "hits"), str(tmp_path / "checkpoint"))
+    jobs = [job for i in range(before + 1, newest_job()) if (job := tracker.getJobInfo(i))]
+    assert jobs and max(tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds) < 60
+    assert hits.count() == 60
