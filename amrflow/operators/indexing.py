kmer_vocabulary: shuffle the k-mer totals once, by range

Symptom: kmer_vocabulary wrote 231 MB and read 373 MB of shuffle data for 30 MB of input.
Evidence: the partial totals (142 MB) were shuffled by hash and added up, then read and added up again to sample range borders, and the result was shuffled once more by range to number the k-mers.
Fix: packed k-mers of up to 11 letters lie between 0 and 4^k, so their partial totals go straight to even ranges. Each range is added up and numbered where it lies. Longer k-mers are indexed as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 356 s, shuffle 0.98 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 303 -> 102 MB; at 6 GB of input CPU 1576 -> 1061 s, shuffle 4.14 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 67 -> 54 s, peak JVM execution memory of a task 679 -> 478 MB; with hot keys, at 1 GB of input CPU 554 -> 512 s, shuffle 0.98 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 303 -> 102 MB.

@@ -24,26 +24,32 @@ BROADCAST_ROWS = 1_000_000
 
 
 def position_within(df: DataFrame, group_cols: list[str], order_cols: list, name: str = "pos",
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None, range_col: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its group.
 
     ``order_cols`` must make a total order inside each group (add a unique
     key as the last column), otherwise ties are numbered arbitrarily.
+    ``range_col`` numbers ascending ranges of the keys, each small enough for
+    one task; rows that are partitioned by it already are not shuffled again.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in [*group_cols, *order_cols]]
-    numbered = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    numbered = numbered.withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    )
+    if range_col:
+        local = F.row_number().over(Window.partitionBy(range_col).orderBy(*keys))
+        numbered = df.withColumn("_pid", F.col(range_col)).withColumn("_local", local).checkpoint(eager=True)
+    else:
+        numbered = (
+            df.repartitionByRange(n, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+        numbered = numbered.withColumn(
+            "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+        )
     stats = numbered.groupBy("_pid", *group_cols).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )
