gene_matrix_job: build the companion tables on the presence table

Symptom: gene_matrix_job wrote and read 153 MB of shuffle data for 50 MB of input.
Evidence: presence (28 MB), gene metadata (42 MB) and summary (28 MB) each shuffled all hits to join them with the file listing. The file status shuffled every hit three times, once for each distinct count (55 MB).
Fix: the presence table is written first and read back for the rest. It gives the genes of each file, so the status moves each hit once. A new small table, carriers, keeps each gene's prevalence and first file. The summary reads it, and the metadata are looked up with one row a gene. Spark broadcasts that table only if its stored size is under the session's limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 453 s, shuffle 1.03 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 453 -> 185 MB; at 6 GB of input CPU 2448 -> 1370 s, shuffle 12.02 -> 3.65 GB, spill 0.67 -> 0.34 GB, read 1.28 -> 1.95 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 559 -> 463 s, shuffle 1.03 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 453 -> 185 MB.

@@ -39,7 +39,7 @@ __all__ = [
 ]
 
 
-def file_status(hits: DataFrame, listing: DataFrame) -> DataFrame:
+def file_status(hits: DataFrame, listing: DataFrame, found: DataFrame | None = None) -> DataFrame:
     """Validate each hit file: ``file_name, sample_id, status, n_rows, n_genes, n_hits``.
 
     ``n_rows`` counts distinct line numbers (re-delivered copies count once);
@@ -47,19 +47,24 @@ def file_status(hits: DataFrame, listing: DataFrame) -> DataFrame:
     a gene, both 0 for failed files.  Status is ``failed`` when the header
     lacks the gene column, ``empty`` without any gene, else ``ok``.  Rows are
     aggregated per file before meeting the listing, so the join moves one
-    row per file.
+    row per file.  ``found``, the presence table where it exists already,
+    saves looking for the genes of each file again.
     """
     index = hit_file_index(listing)
-    gene = clean_token("element_symbol")
-    per_file = (
-        hits.select("file_name", "line_no", gene.alias("gene"))
-        .groupBy("file_name")
-        .agg(
+    rows = hits.select("file_name", "line_no", clean_token("element_symbol").alias("gene"))
+    if found is None:
+        per_file = rows.groupBy("file_name").agg(
             F.count_distinct("line_no").alias("n_rows"),
             F.count_distinct("gene").alias("n_genes"),
             F.count_distinct(F.when(F.col("gene").isNotNull(), F.col("line_no"))).alias("n_hits"),
         )
-    )
+    else:  # each row is moved once, and not once for every distinct count
+        lines = rows.groupBy("file_name", "line_no").agg(F.bool_or(F.col("gene").isNotNull()).alias("hit"))
+        genes = found.groupBy(F.concat("sample_id", F.lit(".tsv")).alias("file_name")).agg(F.count("gene").alias("n_genes"))
+        per_file = lines.groupBy("file_name").agg(
+            F.count("line_no").alias("n_rows"),
+            F.count(F.when(F.col("hit"), F.col("line_no"))).alias("n_hits"),
+        ).join(genes, "file_name", "left")
     joined = index.join(per_file, "file_name", "left")
     usable = F.col("usable")
     n_genes = F.when(usable, F.coalesce("n_genes", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
@@ -79,14 +84,19 @@ def file_status(hits: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_metadata(hits: DataFrame, listing: DataFrame) -> DataFrame:
+def first_seen_metadata(hits: DataFrame, listing: DataFrame, first_files: DataFrame | None = None) -> DataFrame:
     """Metadata of each gene's first row in (file_name, line_no) order.
 
     ``min_by`` keyed on the gene is a partial aggregate: a gene present in
     almost every file is reduced on the map side before the shuffle.  The
-    result is keyed by gene, never aligned by position.
+    result is keyed by gene, never aligned by position.  ``first_files``
+    (``gene, file_name``), where known, tells the first usable file of each
+    gene: one row a gene picks the rows, instead of a join with the listing.
     """
-    rows = gene_rows(hits, hit_file_index(listing))
+    if first_files is None:
+        rows = gene_rows(hits, hit_file_index(listing))
+    else:
+        rows = hits.withColumn("gene", clean_token("element_symbol")).join(first_files.select("gene", "file_name"), ["gene", "file_name"])
     meta = F.struct("type", "subtype", "class", "subclass")
     first = (
         rows.groupBy("gene")
@@ -155,11 +165,16 @@ def prevalence(hits: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def matrix_summary(hits: DataFrame, listing: DataFrame, core: float = 0.9, rare: float = 0.05) -> DataFrame:
-    """One row: samples, genes, core genes (>= core·n), rare genes (<= rare·n), mean genes."""
+def matrix_summary(hits: DataFrame, listing: DataFrame, core: float = 0.9, rare: float = 0.05,
+                   counts: DataFrame | None = None) -> DataFrame:
+    """One row: samples, genes, core genes (>= core·n), rare genes (<= rare·n), mean genes.
+
+    ``counts`` has the ``prevalence`` of each gene, where it is known already.
+    """
     index = hit_file_index(listing)
     n = index.count()
-    counts = presence(hits, index).groupBy("gene").agg(F.count(F.lit(1)).alias("prevalence"))
+    if counts is None:
+        counts = presence(hits, index).groupBy("gene").agg(F.count(F.lit(1)).alias("prevalence"))
     p = F.col("prevalence")
     return counts.agg(
         F.lit(n).cast("bigint").alias("n_samples"),

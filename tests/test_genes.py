@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from amrflow.operators import genes as G
 from amrflow.plans import genes as P
+from amrflow.plans import jobs as J
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = [
@@ -82,6 +84,31 @@ def test_tiny_status_and_prevalence(spark):
     assert tokens == {"blaZ": (3, 2), "blaA": (1, 1)}
 
 
+def test_gene_matrix_builds_on_its_presence_table(spark, tmp_path):
+    hits, listing = _tiny(spark)
+    # made-up rows: two genes and a missing one on the same line, a missing line number, and a file that isn't listed;
+    # "a-1.tsv" comes before "a.tsv", though the sample "a" comes before "a-1"
+    more = [("a-1.tsv", 2, "blaZ", "V"), ("a-1.tsv", 2, "blaY", "V"), ("a-1.tsv", 2, None, "V"), ("a-1.tsv", None, "blaX", "V"),
+            ("bad.tsv", 3, "blaA", "V"), ("0.tsv", 1, "blaZ", "V")]
+    hits = hits.union(spark.createDataFrame([(f, n, g, "core", "AMR", "AMR", c, "S") for f, n, g, c in more], hits.schema))
+    listing = listing.union(spark.createDataFrame([("a-1.tsv", 1, None, HEADER)], listing.schema))
+    paths = J.gene_matrix(spark, hits, listing, f"{tmp_path}/job")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(spark.read.parquet(paths["samples"])) == rows(G.file_status(hits, listing))
+    assert rows(spark.read.parquet(paths["genes"])) == rows(G.prevalence(hits, listing))
+    assert rows(spark.read.parquet(paths["summary"])) == rows(G.matrix_summary(hits, listing))
+
+
+def test_known_genes_save_shuffles_of_the_hits(spark):
+    hits, listing = _tiny(spark)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    found = spark.createDataFrame([("a", "blaZ"), ("b", "blaA"), ("b", "blaZ")], "sample_id string, gene string")
+    assert "Expand" in plan(G.file_status(hits, listing)) and "Expand" not in plan(G.file_status(hits, listing, found))
+    first = F.broadcast(spark.createDataFrame([("blaZ", "a.tsv"), ("blaA", "b.tsv")], "gene string, file_name string"))
+    meta = G.first_seen_metadata(hits, listing, first)
+    assert plan(meta).count("Join") == 1 and {(r.gene, r["class"]) for r in meta.collect()} == {("blaZ", "X"), ("blaA", "Y")}
+
+
 def test_tiny_dense_and_wide(spark):
     hits, listing = _tiny(spark)
     dense = G.dense_presence(hits, listing).collect()
